@@ -1,0 +1,46 @@
+"""Nested-array reshaping: one row per array element, parent keys carried along.
+
+`explode`/`inline` drop a row whose array is NULL or empty, which is what every feed
+flattening here wants. Select only the needed parent columns and the one array before
+flattening so the scan and the generator carry nothing else.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def explode_values(df: DataFrame, keep: Sequence[str], col: str, name: str | None = None) -> DataFrame:
+    """One row per scalar element of `col`."""
+    return df.select(*keep, F.explode(col).alias(name or col))
+
+
+def explode_structs(df: DataFrame, keep: Sequence[str], col: str) -> DataFrame:
+    """One row per struct element of `col`, its fields promoted to columns."""
+    return df.select(*keep, F.inline(col))
+
+
+def explode_with_position(df: DataFrame, keep: Sequence[str], col: str) -> DataFrame:
+    """Like `explode_structs`, plus `position`, the element's 1-based index in its array."""
+    return df.select(*keep, F.posexplode(col).alias("_pos", "_elem")).select(
+        *keep, (F.col("_pos") + 1).cast("int").alias("position"), "_elem.*"
+    )
+
+
+def explode_path(df: DataFrame, keep: Sequence[str], levels: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """Descend nested arrays level by level.
+
+    `levels` is a list of `(array_column, fields_to_keep_from_that_level)`; each level's
+    kept fields are carried to the next level, so the result has every ancestor's keys.
+    """
+    out = df
+    carried = list(keep)
+    for array_col, fields in levels:
+        out = out.select(*carried, F.explode(array_col).alias("_lvl"))
+        picked = [F.col(f"_lvl.{f}").alias(f) for f in fields]
+        out = out.select(*carried, *picked)
+        carried = carried + list(fields)
+    return out
