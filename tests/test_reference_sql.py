@@ -61,3 +61,26 @@ def test_matches_reference_sql(spark, dataset, name):
     folder, con = dataset
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
+
+from tally.plans import analysis, analysis_sql  # noqa: E402
+
+ANALYSIS_CASES = {
+    "party_scorecard": (analysis.party_scorecard, analysis_sql.PARTY_SCORECARD_SQL),
+    "constituency_winners": (analysis.constituency_winners, analysis_sql.CONSTITUENCY_WINNERS_SQL),
+    "elected_list_members": (analysis.elected_list_members, analysis_sql.ELECTED_LIST_MEMBERS_SQL),
+    "close_races": (analysis.close_races, analysis_sql.CLOSE_RACES_SQL),
+    "candidate_leaderboard": (analysis.candidate_leaderboard, analysis_sql.CANDIDATE_LEADERBOARD_SQL),
+    "province_turnout": (analysis.province_turnout, analysis_sql.PROVINCE_TURNOUT_SQL),
+    "ticket_splitting_index": (analysis.ticket_splitting_index, analysis_sql.TICKET_SPLITTING_INDEX_SQL),
+    "effective_number_of_parties": (analysis.effective_number_of_parties, analysis_sql.EFFECTIVE_NUMBER_OF_PARTIES_SQL),
+    "disproportionality_index": (analysis.disproportionality_index, analysis_sql.DISPROPORTIONALITY_INDEX_SQL),
+    "party_strongholds": (analysis.party_strongholds, analysis_sql.PARTY_STRONGHOLDS_SQL),
+    "ballot_vote_comparison": (analysis.ballot_vote_comparison, analysis_sql.BALLOT_VOTE_COMPARISON_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ANALYSIS_CASES))
+def test_analysis_matches_reference_sql(spark, dataset, name):
+    folder, con = dataset
+    job, sql = ANALYSIS_CASES[name]
+    assert_same_rows(job(spark, folder), con, sql)
