@@ -84,3 +84,26 @@ def test_analysis_matches_reference_sql(spark, dataset, name):
     folder, con = dataset
     job, sql = ANALYSIS_CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
+
+from tally.plans import audits, audits_sql  # noqa: E402
+
+AUDIT_CASES = {
+    "late_report_quarantine": (audits.late_report_quarantine, audits_sql.LATE_REPORT_QUARANTINE_SQL),
+    "vote_regression_audit": (audits.vote_regression_audit, audits_sql.VOTE_REGRESSION_AUDIT_SQL),
+    "lead_changes": (audits.lead_changes, audits_sql.LEAD_CHANGES_SQL),
+    "reporting_completeness": (audits.reporting_completeness, audits_sql.REPORTING_COMPLETENESS_SQL),
+    "stored_rank_check": (audits.stored_rank_check, audits_sql.STORED_RANK_CHECK_SQL),
+    "stored_percent_check": (audits.stored_percent_check, audits_sql.STORED_PERCENT_CHECK_SQL),
+    "turnout_reconciliation": (audits.turnout_reconciliation, audits_sql.TURNOUT_RECONCILIATION_SQL),
+    "registered_overrun_check": (audits.registered_overrun_check, audits_sql.REGISTERED_OVERRUN_CHECK_SQL),
+    "list_number_gaps": (audits.list_number_gaps, audits_sql.LIST_NUMBER_GAPS_SQL),
+    "bad_party_id_quarantine": (audits.bad_party_id_quarantine, audits_sql.BAD_PARTY_ID_QUARANTINE_SQL),
+    "duplicate_feed_rows": (audits.duplicate_feed_rows, audits_sql.DUPLICATE_FEED_ROWS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(AUDIT_CASES))
+def test_audit_matches_reference_sql(spark, dataset, name):
+    folder, con = dataset
+    job, sql = AUDIT_CASES[name]
+    assert_same_rows(job(spark, folder), con, sql)
