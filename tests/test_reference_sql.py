@@ -107,3 +107,19 @@ def test_audit_matches_reference_sql(spark, dataset, name):
     folder, con = dataset
     job, sql = AUDIT_CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
+
+from tally.plans import pipeline, pipeline_sql  # noqa: E402
+
+CHECK_CASES = {
+    "check_not_null": (pipeline.check_not_null, pipeline_sql.CHECK_NOT_NULL_SQL),
+    "check_unique": (pipeline.check_unique, pipeline_sql.CHECK_UNIQUE_SQL),
+    "check_foreign_key": (pipeline.check_foreign_key, pipeline_sql.CHECK_FOREIGN_KEY_SQL),
+    "check_column_types": (pipeline.check_column_types, pipeline_sql.CHECK_COLUMN_TYPES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CHECK_CASES))
+def test_check_matches_reference_sql(spark, dataset, name):
+    folder, con = dataset
+    job, sql = CHECK_CASES[name]
+    assert_same_rows(job(spark, folder), con, sql)
