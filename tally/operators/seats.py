@@ -30,7 +30,7 @@ def constituency_seat_counts(fvc: DataFrame) -> DataFrame:
 def apportion_largest_remainder(
     totals: DataFrame,
     seats: int = 100,
-    group: str = "election_id",
+    group: str | list[str] = "election_id",
     key: str = "party_id",
     votes: str = "v",
 ) -> DataFrame:
@@ -40,10 +40,11 @@ def apportion_largest_remainder(
     with the largest `(v*seats) mod T`, ties to more votes, then the smaller key. Exact
     integer arithmetic throughout. Returns (group, key, list_seats).
     """
-    w = Window.partitionBy(group)
+    groups = [group] if isinstance(group, str) else list(group)
+    w = Window.partitionBy(*groups)
     v = F.col(votes).cast("bigint")
     staged = (
-        totals.select(group, key, v.alias("_v"))
+        totals.select(*groups, key, v.alias("_v"))
         .withColumn("_T", F.sum("_v").over(w))
         .withColumn("_floor", int_divide(scaled_of("_v", seats), "_T"))
         .withColumn(
@@ -52,11 +53,11 @@ def apportion_largest_remainder(
         )
         .withColumn("_left", F.lit(seats) - F.coalesce(F.sum("_floor").over(w), F.lit(0)))
     )
-    order = Window.partitionBy(group).orderBy(
+    order = Window.partitionBy(*groups).orderBy(
         F.col("_rem").desc_nulls_first(), F.col("_v").desc_nulls_first(), F.col(key).asc_nulls_last()
     )
     return staged.withColumn("_pos", F.row_number().over(order)).select(
-        group,
+        *groups,
         key,
         F.when(
             F.nullif(F.col("_T"), F.lit(0)).isNotNull() & F.col("_v").isNotNull(),

@@ -123,3 +123,10 @@ def test_check_matches_reference_sql(spark, dataset, name):
     folder, con = dataset
     job, sql = CHECK_CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
+
+from tally.plans import timeline, timeline_sql  # noqa: E402
+
+
+def test_seat_projection_matches_reference_sql(spark, dataset):
+    folder, con = dataset
+    assert_same_rows(timeline.seat_projection_by_hour(spark, folder), con, timeline_sql.SEAT_PROJECTION_BY_HOUR_SQL)
