@@ -145,3 +145,43 @@ def text_limits() -> list[tuple[str, str, int]]:
         for c in LONG_TEXT_COLUMNS.get(table, ()):
             out.append((table, c, LONG_TEXT_LIMIT))
     return out
+
+
+# Raw constituency result snapshots, as the feed delivers them (streams need it up front).
+CONS_RESULTS_SCHEMA = T.StructType(
+    [
+        T.StructField("election_id", T.LongType()),
+        T.StructField("prov_id", T.StringType()),
+        T.StructField("cons_id", T.StringType()),
+        T.StructField("reported_at", T.TimestampNTZType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("percent_count", T.DoubleType()),
+        T.StructField("counted_vote_stations", T.IntegerType()),
+        T.StructField(
+            "candidates",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("mp_app_id", T.StringType()),
+                        T.StructField("party_id", T.StringType()),
+                        T.StructField("mp_app_vote", T.IntegerType()),
+                        T.StructField("mp_app_rank", T.IntegerType()),
+                        T.StructField("mp_app_vote_percent", T.DoubleType()),
+                    ]
+                )
+            ),
+        ),
+        T.StructField(
+            "result_party",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("party_id", T.StringType()),
+                        T.StructField("party_list_vote", T.IntegerType()),
+                        T.StructField("party_list_vote_percent", T.DoubleType()),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
