@@ -7,7 +7,7 @@ partially aggregated `groupBy` before any window runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions import int_divide
@@ -27,26 +27,32 @@ def constituency_seat_counts(fvc: DataFrame) -> DataFrame:
     )
 
 
-def apportion_largest_remainder(
-    totals: DataFrame,
+def with_largest_remainder(
+    df: DataFrame,
     seats: int = 100,
     group: str | list[str] = "election_id",
     key: str = "party_id",
     votes: str = "v",
+    eligible: Column | None = None,
+    name: str = "list_seats",
 ) -> DataFrame:
-    """Largest-remainder apportionment of `seats` per `group`, no threshold.
+    """Add `name`, the largest-remainder seats of each row, computed in place.
 
-    Each party gets `(v*seats) div T`; the L seats left over go one each to the parties
-    with the largest `(v*seats) mod T`, ties to more votes, then the smaller key. Exact
-    integer arithmetic throughout. Returns (group, key, list_seats).
+    Each eligible party gets `(v*seats) div T`; the L seats left over go one each to
+    the eligible parties with the largest `(v*seats) mod T`, ties to more votes, then
+    the smaller key. Exact integer arithmetic throughout. Rows that are not eligible
+    take part in nothing and get NULL. A NULL remainder sorts first, and NULL `v` or a
+    zero or NULL total give NULL seats.
     """
     groups = [group] if isinstance(group, str) else list(group)
+    ok = F.lit(True) if eligible is None else F.coalesce(eligible, F.lit(False))
     w = Window.partitionBy(*groups)
-    v = F.col(votes).cast("bigint")
+    v = F.when(ok, F.col(votes).cast("bigint"))
     staged = (
-        totals.select(*groups, key, v.alias("_v"))
+        df.withColumn("_ok", ok)
+        .withColumn("_v", v)
         .withColumn("_T", F.sum("_v").over(w))
-        .withColumn("_floor", int_divide(scaled_of("_v", seats), "_T"))
+        .withColumn("_floor", F.when(F.col("_ok"), int_divide(scaled_of("_v", seats), "_T")))
         .withColumn(
             "_rem",
             F.when(F.nullif(F.col("_T"), F.lit(0)).isNotNull(), scaled_of("_v", seats) % F.col("_T")),
@@ -54,17 +60,36 @@ def apportion_largest_remainder(
         .withColumn("_left", F.lit(seats) - F.coalesce(F.sum("_floor").over(w), F.lit(0)))
     )
     order = Window.partitionBy(*groups).orderBy(
-        F.col("_rem").desc_nulls_first(), F.col("_v").desc_nulls_first(), F.col(key).asc_nulls_last()
+        F.col("_ok").desc(),
+        F.col("_rem").desc_nulls_first(),
+        F.col("_v").desc_nulls_first(),
+        F.col(key).asc_nulls_last(),
     )
-    return staged.withColumn("_pos", F.row_number().over(order)).select(
-        *groups,
-        key,
-        F.when(
-            F.nullif(F.col("_T"), F.lit(0)).isNotNull() & F.col("_v").isNotNull(),
-            F.col("_floor") + F.when(F.col("_pos") <= F.col("_left"), 1).otherwise(0),
-        )
-        .cast("bigint")
-        .alias("list_seats"),
+    seat = F.when(
+        F.col("_ok") & F.nullif(F.col("_T"), F.lit(0)).isNotNull() & F.col("_v").isNotNull(),
+        F.col("_floor") + F.when(F.col("_pos") <= F.col("_left"), 1).otherwise(0),
+    ).cast("bigint")
+    return (
+        staged.withColumn("_pos", F.row_number().over(order))
+        .withColumn(name, seat)
+        .drop("_ok", "_v", "_T", "_floor", "_rem", "_left", "_pos")
+    )
+
+
+def apportion_largest_remainder(
+    totals: DataFrame,
+    seats: int = 100,
+    group: str | list[str] = "election_id",
+    key: str = "party_id",
+    votes: str = "v",
+) -> DataFrame:
+    """Largest-remainder apportionment of `seats` per `group`, no threshold.
+
+    Returns (group..., key, list_seats); see `with_largest_remainder`.
+    """
+    groups = [group] if isinstance(group, str) else list(group)
+    return with_largest_remainder(totals.select(*groups, key, votes), seats, groups, key, votes).select(
+        *groups, key, "list_seats"
     )
 
 
