@@ -311,3 +311,22 @@ def ballot_vote_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def highest_averages_allocation(spark: SparkSession, folder: str) -> DataFrame:
     return highest_averages_allocation_of(Star.from_folder(spark, folder))
+
+
+def seat_allocation_comparison_of(star: Star, seats: int = 100) -> DataFrame:
+    """Per election and party with list rows: list seats by largest remainders and by
+    highest averages, and highest averages minus largest remainders."""
+    totals = seat_ops.party_list_votes(star.fvp)
+    lr = seat_ops.apportion_largest_remainder(totals, seats)
+    ha = seat_ops.apportion_highest_averages(totals, seats)
+    return lr.join(ha, PARTY_KEYS, "inner").select(
+        "election_id",
+        "party_id",
+        F.col("list_seats").alias("largest_remainder_seats"),
+        F.col("seats").alias("highest_averages_seats"),
+        (F.col("seats") - F.col("list_seats")).alias("difference"),
+    )
+
+
+def seat_allocation_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return seat_allocation_comparison_of(Star.from_folder(spark, folder))

@@ -347,3 +347,7 @@ def margin_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_candidate_names_approx(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_candidate_names_of(Feeds(spark, folder).candidate_info)
+
+
+def document_validity(spark: SparkSession, folder: str) -> DataFrame:
+    return document_validity_counts(Feeds(spark, folder).stats_party_docs)

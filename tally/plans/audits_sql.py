@@ -173,3 +173,23 @@ DISTINCT_CANDIDATE_NAMES_EXACT_SQL = """
 SELECT election_id, CAST(count(DISTINCT trim(mp_app_name)) AS DOUBLE) AS distinct_names
 FROM candidate_info WHERE mp_app_name IS NOT NULL GROUP BY ALL
 """
+
+LATEST_NATIONAL_PARTY_TOTALS_SQL = f"""
+WITH v AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY election_id ORDER BY fetched_at DESC, doc_id DESC) AS rn
+                 FROM stats_party_docs WHERE json_valid(body)) WHERE rn = 1
+),
+p AS (SELECT election_id, doc_id, unnest(from_json(json_extract(body, '$.result_party'), '["JSON"]')) AS p FROM v)
+SELECT election_id, doc_id,
+       {lenient_int_sql("json_extract_string(p, '$.party_id')")} AS party_id,
+       {lenient_int_sql("json_extract_string(p, '$.party_vote')", 'BIGINT')} AS party_vote,
+       TRY_CAST(json_extract_string(p, '$.party_vote_percent') AS DOUBLE) AS party_vote_percent
+FROM p
+"""
+
+DOCUMENT_VALIDITY_COUNTS_SQL = """
+SELECT election_id, feed, CAST(count(*) AS BIGINT) AS documents,
+       CAST(count(*) FILTER (WHERE json_valid(body)) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE NOT json_valid(body)) AS BIGINT) AS invalid
+FROM stats_party_docs GROUP BY ALL
+"""

@@ -63,3 +63,7 @@ CHECK_COLUMN_TYPES_SQL = STAR_CTES + "\n" + "\nUNION ALL\n".join(
     f"CAST(count(*) FILTER (WHERE length({c}) > {n}) AS BIGINT) AS violations FROM {t}"
     for t, c, n in schemas.text_limits()
 )
+
+BRONZE_LAND_DOCUMENTS_SQL = """
+SELECT doc_id, feed, election_id, fetched_at, body AS payload, json_valid(body) AS is_valid FROM stats_party_docs
+"""

@@ -56,3 +56,31 @@ SELECT * FROM (
         FROM cons_results WHERE cons_id <> 'BKK_0'))
 WHERE prov_id IS NOT NULL AND cons_id IS NOT NULL AND party_id IS NOT NULL
 """
+
+# Raw documents: valid JSON only; leaves read as text and converted leniently.
+DOC_PARTIES_SQL = """
+docs AS (
+  SELECT doc_id, election_id, fetched_at, unnest(from_json(json_extract(body, '$.result_party'), '["JSON"]')) AS p
+  FROM stats_party_docs WHERE json_valid(body)
+)"""
+
+SILVER_PARTY_VOTE_SUMMARY_SQL = "WITH " + DOC_PARTIES_SQL + f"""
+SELECT doc_id, election_id, fetched_at,
+       {lenient_int_sql("json_extract_string(p, '$.party_id')")} AS party_id,
+       json_extract_string(p, '$.party_name') AS party_name,
+       {lenient_int_sql("json_extract_string(p, '$.party_vote')", 'BIGINT')} AS party_vote,
+       TRY_CAST(json_extract_string(p, '$.party_vote_percent') AS DOUBLE) AS party_vote_percent
+FROM docs
+"""
+
+SILVER_CANDIDATE_VOTES_DETAIL_SQL = "WITH " + DOC_PARTIES_SQL + f""",
+cands AS (
+  SELECT doc_id, election_id, {lenient_int_sql("json_extract_string(p, '$.party_id')")} AS party_id,
+         unnest(from_json(json_extract(p, '$.candidates'), '["JSON"]')) AS c
+  FROM docs WHERE json_type(json_extract(p, '$.candidates')) = 'ARRAY'
+)
+SELECT doc_id, election_id, party_id, json_extract_string(c, '$.mp_app_id') AS mp_app_id,
+       {lenient_int_sql("json_extract_string(c, '$.mp_app_vote')", 'BIGINT')} AS mp_app_vote,
+       {lenient_int_sql("json_extract_string(c, '$.mp_app_rank')")} AS mp_app_rank
+FROM cands
+"""

@@ -130,3 +130,18 @@ from tally.plans import timeline, timeline_sql  # noqa: E402
 def test_seat_projection_matches_reference_sql(spark, dataset):
     folder, con = dataset
     assert_same_rows(timeline.seat_projection_by_hour(spark, folder), con, timeline_sql.SEAT_PROJECTION_BY_HOUR_SQL)
+
+DOCUMENT_CASES = {
+    "silver_party_vote_summary": (silver.silver_party_vote_summary, silver_sql.SILVER_PARTY_VOTE_SUMMARY_SQL),
+    "silver_candidate_votes_detail": (silver.silver_candidate_votes_detail, silver_sql.SILVER_CANDIDATE_VOTES_DETAIL_SQL),
+    "latest_national_party_totals": (audits.latest_national_party_totals, audits_sql.LATEST_NATIONAL_PARTY_TOTALS_SQL),
+    "document_validity_counts": (audits.document_validity, audits_sql.DOCUMENT_VALIDITY_COUNTS_SQL),
+    "bronze_land_documents": (pipeline.bronze_land_documents, pipeline_sql.BRONZE_LAND_DOCUMENTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(DOCUMENT_CASES))
+def test_documents_match_reference_sql(spark, dataset, name):
+    folder, con = dataset
+    job, sql = DOCUMENT_CASES[name]
+    assert_same_rows(job(spark, folder), con, sql)
