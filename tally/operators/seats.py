@@ -140,26 +140,36 @@ def apportion_highest_averages(
     """Highest-averages (D'Hondt) apportionment, exact.
 
     Awarding seats one at a time to the largest `v / (s + 1)` is the same as taking the
-    `seats` largest quotients `v / d` (d = 1..seats) under the order (quotient desc,
-    v desc, key asc), because each party's quotients fall strictly as d grows. Quotients
-    are compared as decimals, which order them exactly for divisors up to `seats`.
-    Parties with v <= 0 or NULL get no seat; every party with rows is returned, 0 kept.
+    `seats` largest quotients `v / d` under the order (quotient desc, v desc, key asc),
+    because each party's quotients fall strictly as d grows. Quotients are compared as
+    decimals, which orders them exactly for divisors up to `seats`.
+
+    Only useful quotients are generated: with S seats, P parties with votes and total
+    T, the last winning quotient exceeds T / (S + P), so a party wins at most
+    `v * (S + P) div T` seats and needs no divisor beyond that plus one. Parties with
+    v <= 0 or NULL get no seat; every party with rows is returned, 0 kept.
     """
+    w = Window.partitionBy(group)
     base = totals.select(group, key, F.coalesce(F.col(votes).cast("bigint"), F.lit(0)).alias("_v"))
-    quotients = base.filter(F.col("_v") > 0).select(
-        group, key, "_v", F.explode(F.sequence(F.lit(1), F.lit(seats))).alias("_d")
-    ).withColumn(
+    has_votes = F.col("_v") > 0
+    total = F.sum(F.when(has_votes, F.col("_v"))).over(w)
+    parties = F.count_if(has_votes).over(w)
+    bound = F.least(
+        F.lit(seats).cast("bigint"),
+        F.call_function("div", F.col("_v") * (F.lit(seats) + parties), total) + 1,
+    )
+    divisors = F.when(has_votes, F.sequence(F.lit(1).cast("bigint"), F.col("_d_max")))
+    # Parties without votes stay as one row with no divisor, so every party is kept
+    # without joining back.
+    bounded = base.withColumn("_d_max", bound)
+    quotients = bounded.select(group, key, "_v", F.explode_outer(divisors).alias("_d")).withColumn(
         "_q", F.col("_v").cast("decimal(20,0)") / F.col("_d").cast("decimal(20,0)")
     )
     order = Window.partitionBy(group).orderBy(
-        F.col("_q").desc(), F.col("_v").desc(), F.col(key).asc_nulls_last()
+        F.col("_q").desc_nulls_last(), F.col("_v").desc(), F.col(key).asc_nulls_last()
     )
-    won = (
+    return (
         quotients.withColumn("_pos", F.row_number().over(order))
-        .filter(F.col("_pos") <= seats)
         .groupBy(group, key)
-        .agg(F.count("*").cast("bigint").alias("seats"))
-    )
-    return base.select(group, key).join(won, [group, key], "left").select(
-        group, key, F.coalesce("seats", F.lit(0)).cast("bigint").alias("seats")
+        .agg(F.count_if((F.col("_pos") <= seats) & F.col("_d").isNotNull()).cast("bigint").alias("seats"))
     )

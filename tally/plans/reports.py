@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import abs_gap, int_divide, percent
 from tally.operators import seats as seat_ops
-from tally.operators.ranking import first_n_per_group, nth_per_group, top_rank_rows
+from tally.operators.ranking import first_n_per_group, top_rank_rows
 from tally.plans.star import Star
 
 
@@ -214,25 +214,37 @@ def v_heatmap_province_party_of(star: Star) -> DataFrame:
 
 
 def v_scatter_competition_of(star: Star) -> DataFrame:
-    """Per constituency: candidates, votes, top vote and its lead over the second row."""
+    """Per constituency: candidates, votes, top vote and its lead over the second row.
+
+    All figures are window functions over (election_id, cons_id), the partitioning the
+    fact already has, so no further shuffle is needed.
+    """
     rows = star.fvc.join(_labels_province(star, "province"), "prov_id", "inner")
-    keys = ["election_id", "cons_id"]
-    stats = rows.groupBy(*keys, "province").agg(
-        F.count("*").cast("bigint").alias("candidate_count"),
-        F.sum("mp_candidate_vote").cast("bigint").alias("total_votes"),
-        F.max("mp_candidate_vote").cast("bigint").alias("winner_votes"),
-    )
-    second = nth_per_group(
-        rows, keys, [F.col("mp_candidate_vote").desc_nulls_first()], "mp_candidate_vote", 2, "_second"
-    )
-    return stats.join(second, keys, "left").select(
-        "election_id",
-        "cons_id",
-        "province",
-        "candidate_count",
-        "total_votes",
-        "winner_votes",
-        (F.col("winner_votes") - F.col("_second")).cast("bigint").alias("margin_of_victory"),
+    whole = Window.partitionBy("election_id", "cons_id")
+    ordered = whole.orderBy(F.col("mp_candidate_vote").desc_nulls_first())
+    frame = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    vote = F.col("mp_candidate_vote")
+    return (
+        rows.select(
+            "election_id",
+            "cons_id",
+            "province",
+            F.count("*").over(whole).cast("bigint").alias("candidate_count"),
+            F.sum(vote).over(whole).cast("bigint").alias("total_votes"),
+            F.max(vote).over(whole).cast("bigint").alias("winner_votes"),
+            F.nth_value(vote, 2).over(frame).alias("_second"),
+            F.row_number().over(ordered).alias("_rn"),
+        )
+        .filter(F.col("_rn") == 1)
+        .select(
+            "election_id",
+            "cons_id",
+            "province",
+            "candidate_count",
+            "total_votes",
+            "winner_votes",
+            (F.col("winner_votes") - F.col("_second")).cast("bigint").alias("margin_of_victory"),
+        )
     )
 
 
