@@ -2,9 +2,12 @@
 
 Training rows come from constituencies whose current report is complete
 (`percent_count` = 100): every earlier, partial report of such a constituency gives,
-per party, the share counted so far and the count progress; the label is the party's
-share in the completed report. A linear model (Spark ML, fitted by distributed
-aggregation) maps (share so far, progress, share x remaining) to the final share.
+per party, the share in that report, the mean of its shares over the constituency's
+reports so far (reports carry independent reporting noise, so the mean is steadier
+than the latest value), and the count progress; the label is the party's share in the
+completed report. A linear model (Spark ML, fitted by distributed aggregation) maps
+these features, and their products with the remaining share of the count, to the
+final share. Features use only reports up to the one being scored.
 
 Prediction: each constituency's current report. Complete ones keep their share;
 incomplete ones get the model's share, clipped at 0 and renormalised to 100 per
@@ -25,7 +28,7 @@ from tally.operators.current import current_cons_reports
 from tally.plans import silver
 from tally.sources.tables import Feeds
 
-FEATURES = ["share", "progress", "share_x_remaining"]
+FEATURES = ["share", "mean_share", "progress", "share_x_remaining", "mean_x_remaining"]
 REPORT_KEYS = ["election_id", "cons_id", "reported_at"]
 
 
@@ -40,6 +43,9 @@ def report_shares(reports: DataFrame) -> DataFrame:
     )
     total = F.sum("v").over(Window.partitionBy(*REPORT_KEYS))
     progress = F.least(F.greatest(F.col("percent_count") / 100.0, F.lit(0.0)), F.lit(1.0))
+    so_far = Window.partitionBy("election_id", "cons_id", "party_id").orderBy("reported_at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     return (
         rows.withColumn("_t", total)
         .filter(F.col("_t") > 0)
@@ -48,7 +54,9 @@ def report_shares(reports: DataFrame) -> DataFrame:
             (F.col("v") * 100.0 / F.col("_t")).alias("share"),
             progress.alias("progress"),
         )
+        .withColumn("mean_share", F.avg("share").over(so_far))
         .withColumn("share_x_remaining", F.col("share") * (1.0 - F.col("progress")))
+        .withColumn("mean_x_remaining", F.col("mean_share") * (1.0 - F.col("progress")))
     )
 
 
