@@ -13,24 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def scan_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A top-level JSON array per file: one row per element."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+def scan_json_records(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """A top-level JSON array per document: one row per element. With `multi_line`
+    each file is one document; otherwise each line is (JSON Lines)."""
+    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
 
 
-def scan_json_nested(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A multi-line document per file as one nested row (schema inferred if not given)."""
-    reader = spark.read.option("multiLine", True)
+def scan_json_nested(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                     multi_line: bool = True) -> DataFrame:
+    """One nested row per document (schema inferred if not given)."""
+    reader = spark.read.option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
 
 
-def scan_json_envelope(spark: SparkSession, path: str, key: str, schema: T.StructType) -> DataFrame:
+def scan_json_envelope(spark: SparkSession, path: str, key: str, schema: T.StructType,
+                       multi_line: bool = True) -> DataFrame:
     """Rows from the array under one top-level key of each document."""
-    element = schema
-    wrapped = T.StructType([T.StructField(key, T.ArrayType(element))])
-    return scan_json_nested(spark, path, wrapped).select(F.inline(key))
+    wrapped = T.StructType([T.StructField(key, T.ArrayType(schema))])
+    return scan_json_nested(spark, path, wrapped, multi_line).select(F.inline(key))
 
 
 def parse_json_strings(df: DataFrame, col: str, schema: T.DataType, alias: str | None = None) -> DataFrame:
