@@ -62,13 +62,23 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
-    """(child_table, child_column, parent_table, violations): non-NULL references without a parent."""
+    """(child_table, child_column, parent_table, violations): non-NULL references without a parent.
+
+    NULL references pass, as they do under a foreign-key constraint. References are
+    counted per value before the anti join, so a value held by a large share of the
+    rows (the capital's province code) reaches the join as one row per map task.
+    """
     parts = []
     for child, ccol, parent, pcol, same_election in schemas.FOREIGN_KEYS:
         scope = ["election_id"] if same_election else []
         keys = tables[parent].select(*scope, F.col(pcol).alias("_ref")).dropna(subset=["_ref"]).distinct()
-        refs = tables[child].select(*scope, F.col(ccol).alias("_ref")).filter(F.col("_ref").isNotNull())
-        orphans = refs.join(keys, [*scope, "_ref"], "left_anti").agg(F.count("*").cast("bigint").alias("violations"))
+        refs = (
+            tables[child].select(*scope, F.col(ccol).alias("_ref")).filter(F.col("_ref").isNotNull())
+            .groupBy(*scope, "_ref").agg(F.count("*").alias("_n"))
+        )
+        orphans = refs.join(keys, [*scope, "_ref"], "left_anti").agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")
+        )
         parts.append(
             orphans.select(
                 F.lit(child).alias("child_table"),

@@ -34,12 +34,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster this must be set by whoever runs the job (a folder every executor can
-    reach). Only when it is unset, as in local tests, a fresh local folder is taken and
-    recorded in the session so later calls agree.
+    On a cluster this must be set by whoever runs the job, to a folder every executor
+    can reach; jobs refuse to run without it. Only on a local master, when it is unset
+    (as in tests), a fresh local folder is taken and recorded in the session.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tally-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
@@ -47,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint root for one job's own intermediate output."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, name)
-    return path
+    """A sub-folder of the checkpoint root for one job's own output; callers pass a
+    name unique to the run."""
+    return os.path.join(checkpoint_root(spark), name)
