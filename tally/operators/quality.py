@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally import schemas
@@ -64,30 +64,54 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     """(child_table, child_column, parent_table, violations): non-NULL references without a parent.
 
-    NULL references pass, as they do under a foreign-key constraint. References are
-    counted per value before the anti join, so a value held by a large share of the
-    rows (the capital's province code) reaches the join as one row per map task.
+    NULL references pass, as they do under a foreign-key constraint. All references
+    are checked in one shuffle: each child's references are counted per value, each
+    parent contributes its distinct keys, and both meet in a window over the key, which
+    tells whether a parent holds it. A value held by a large share of the rows (the
+    capital's province code) arrives as one row per child column, not as its rows.
     """
+    spark = tables[schemas.FOREIGN_KEYS[0][0]].sparkSession
+    cols = ["parent_table", "parent_column", "scope", "ref", "child_table", "child_column", "n", "is_parent"]
+
+    def scope(same_election: bool):
+        return F.col("election_id") if same_election else F.lit(None).cast("bigint")
+
     parts = []
-    for child, ccol, parent, pcol, same_election in schemas.FOREIGN_KEYS:
-        scope = ["election_id"] if same_election else []
-        keys = tables[parent].select(*scope, F.col(pcol).alias("_ref")).dropna(subset=["_ref"]).distinct()
-        refs = (
-            tables[child].select(*scope, F.col(ccol).alias("_ref")).filter(F.col("_ref").isNotNull())
-            .groupBy(*scope, "_ref").agg(F.count("*").alias("_n"))
-        )
-        orphans = refs.join(keys, [*scope, "_ref"], "left_anti").agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")
+    for child, ccol, parent, pcol, same in schemas.FOREIGN_KEYS:
+        parts.append(
+            tables[child].select(
+                F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"), scope(same).alias("scope"),
+                F.col(ccol).cast("string").alias("ref"), F.lit(child).alias("child_table"),
+                F.lit(ccol).alias("child_column"), F.lit(1).cast("bigint").alias("n"), F.lit(False).alias("is_parent"),
+            ).filter(F.col("ref").isNotNull())
         )
+    for parent, pcol, same in sorted({(p, pc, same) for _, _, p, pc, same in schemas.FOREIGN_KEYS}):
         parts.append(
-            orphans.select(
-                F.lit(child).alias("child_table"),
-                F.lit(ccol).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                "violations",
-            )
+            tables[parent].select(
+                F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"), scope(same).alias("scope"),
+                F.col(pcol).cast("string").alias("ref"), F.lit(None).cast("string").alias("child_table"),
+                F.lit(None).cast("string").alias("child_column"), F.lit(0).cast("bigint").alias("n"),
+                F.lit(True).alias("is_parent"),
+            ).filter(F.col("ref").isNotNull())
         )
-    return _union(parts)
+    # Partial aggregation collapses repeated values map-side before the shuffle.
+    everything = _union([p.select(*cols) for p in parts]).groupBy(*[c for c in cols if c != "n"]).agg(
+        F.sum("n").alias("n")
+    )
+    key = Window.partitionBy("parent_table", "parent_column", "scope", "ref")
+    orphans = (
+        everything.withColumn("_has_parent", F.max("is_parent").over(key))
+        .filter(~F.col("is_parent") & ~F.col("_has_parent"))
+        .groupBy("child_table", "child_column").agg(F.sum("n").alias("_v"))
+    )
+    rules = spark.createDataFrame(
+        [(c, cc, p) for c, cc, p, _, _ in schemas.FOREIGN_KEYS],
+        "child_table string, child_column string, parent_table string",
+    )
+    return rules.join(orphans, ["child_table", "child_column"], "left").select(
+        "child_table", "child_column", "parent_table",
+        F.coalesce("_v", F.lit(0)).cast("bigint").alias("violations"),
+    )
 
 
 def check_column_types(tables: dict[str, DataFrame]) -> DataFrame:

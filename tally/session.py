@@ -26,7 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
 
