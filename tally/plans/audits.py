@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions import lenient_int, lenient_long, percent, usable_int_text
+from tally.functions import floor_hour, lenient_int, lenient_long, percent, usable_int_text
+from tally.operators.sequence import max_of_strictly_earlier, previous_value
 from tally.operators.current import current_cons_reports, current_province_reports
 from tally.plans import silver
 from tally.plans.reports import v_scatter_competition_of
@@ -23,32 +24,37 @@ CONS_KEYS = ["election_id", "cons_id"]
 
 
 def late_reports(cons_results: DataFrame) -> DataFrame:
-    """Reports fetched after a newer report of the same constituency (copies once)."""
-    newer = F.expr(
-        "max(reported_at) OVER (PARTITION BY election_id, cons_id ORDER BY fetched_at "
-        "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"
-    )
+    """Reports fetched after a newer report of the same constituency (copies once).
+
+    The running maximum of `reported_at` over strictly earlier fetches is computed per
+    hour of fetch time and carried across hours, so a constituency with very many
+    snapshots is not one task.
+    """
     rows = cons_results.select("election_id", "cons_id", "reported_at", "fetched_at")
-    return (
-        rows.withColumn("newer_reported_at", newer)
-        .filter(F.col("newer_reported_at") > F.col("reported_at"))
-        .distinct()
+    flagged = max_of_strictly_earlier(
+        rows, CONS_KEYS, floor_hour("fetched_at"), "fetched_at", "reported_at", "newer_reported_at"
     )
+    return flagged.filter(F.col("newer_reported_at") > F.col("reported_at")).distinct()
 
 
 def vote_regressions(cons_results: DataFrame) -> DataFrame:
-    """Candidates whose cumulative votes fell between successive reports."""
+    """Candidates whose cumulative votes fell between successive reports.
+
+    Copies and repeated candidates are merged first (largest vote per candidate and
+    report); the previous vote is then found per hour of report time and carried
+    across hours.
+    """
     votes = (
         cons_results.select(*CONS_KEYS, "reported_at", F.inline("candidates"))
         .filter(F.col("mp_app_id").isNotNull() & F.col("mp_app_vote").isNotNull())
         .groupBy(*CONS_KEYS, "mp_app_id", "reported_at")
         .agg(F.max("mp_app_vote").cast("bigint").alias("votes"))
     )
-    w = Window.partitionBy(*CONS_KEYS, "mp_app_id").orderBy("reported_at")
-    return (
-        votes.withColumn("previous_votes", F.lag("votes").over(w))
-        .filter(F.col("votes") < F.col("previous_votes"))
-        .select(*CONS_KEYS, "mp_app_id", "reported_at", "previous_votes", "votes")
+    with_prev = previous_value(
+        votes, [*CONS_KEYS, "mp_app_id"], floor_hour("reported_at"), "reported_at", "votes", "previous_votes"
+    )
+    return with_prev.filter(F.col("votes") < F.col("previous_votes")).select(
+        *CONS_KEYS, "mp_app_id", "reported_at", "previous_votes", "votes"
     )
 
 
@@ -61,14 +67,18 @@ def report_leader(candidates: str = "candidates"):
 
 
 def lead_changes_of(cons_results: DataFrame, exclude_cons_ids=silver.LIST_PLACEHOLDER_CONS_IDS) -> DataFrame:
-    """Per constituency: reports, how often the leader changed, and the final leader."""
+    """Per constituency: reports, how often the leader changed, and the final leader.
+
+    Each report's leader comes from its candidate array (no shuffle); the previous
+    leader is found per hour of report time and carried across hours; the counts are a
+    partially aggregated `groupBy`.
+    """
     reports = cons_results.filter(~F.col("cons_id").isin(*exclude_cons_ids)).select(
         *CONS_KEYS, "reported_at", report_leader().alias("leader")
     )
-    w = Window.partitionBy(*CONS_KEYS).orderBy("reported_at").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.last("leader", ignorenulls=True).over(w)
-    flagged = reports.withColumn(
-        "_change", F.col("leader").isNotNull() & prev.isNotNull() & (F.col("leader") != prev)
+    with_prev = previous_value(reports, CONS_KEYS, floor_hour("reported_at"), "reported_at", "leader", "_prev")
+    flagged = with_prev.withColumn(
+        "_change", F.col("leader").isNotNull() & F.col("_prev").isNotNull() & (F.col("leader") != F.col("_prev"))
     )
     return flagged.groupBy(*CONS_KEYS).agg(
         F.count_distinct("reported_at").cast("bigint").alias("reports"),

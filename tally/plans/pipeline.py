@@ -250,8 +250,9 @@ def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_star_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create the catalog tables (if absent), reload them from `folder`, report their rows."""
-    namespace = "tally_star"
-    location = scratch_folder(spark, "catalog-star")
+    run = uuid.uuid4().hex[:12]
+    namespace = f"tally_star_{run}"
+    location = scratch_folder(spark, f"catalog-star-{run}")
     create_star_tables(spark, namespace, location)
     tables = _star_tables(spark, folder)
     full_refresh_catalog(spark, tables, namespace)
