@@ -21,8 +21,9 @@ def _as_col(c: Column | str) -> Column:
 
 
 def _integer_part(c: Column | str) -> Column:
-    text = F.trim(_as_col(c).cast("string"))
-    return F.when(text.rlike(INTEGER_TEXT), F.regexp_extract(text, INTEGER_TEXT, 1))
+    # One regex pass: a non-matching text extracts as '', which the final try_cast
+    # turns into NULL.
+    return F.regexp_extract(F.trim(_as_col(c).cast("string")), INTEGER_TEXT, 1)
 
 
 def lenient_int(c: Column | str) -> Column:

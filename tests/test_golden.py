@@ -8,7 +8,7 @@ import pytest
 
 from tally.plans import pipeline, reports
 from tally.plans.star import Star
-from tests.golden import write_golden
+from tests.golden import golden_rows, write_golden
 
 AT = dt.datetime(2026, 2, 9, 0, 0, 0)
 
@@ -181,3 +181,27 @@ def test_jdbc_reload_is_repeatable(spark, golden):
     pipeline.load_warehouse(tables, url, props, at=AT)
     back = spark.read.jdbc(url, "FACT_VOTE_CONSTITUENCY", properties=props)
     assert back.count() == tables["fact_vote_constituency"].count()
+
+
+def test_missing_feed_fails_the_refresh_and_leaves_published_tables(spark, golden, tmp_path):
+    target = str(tmp_path / "wh")
+    pipeline.run_refresh(spark, golden, target, at=AT).collect()
+    before = sorted(spark.read.parquet(os.path.join(target, "star", "fact_vote_party")).collect())
+    rows = golden_rows()
+    del rows["party_lists"]
+    broken = write_golden(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path / "broken"), rows)
+    with pytest.raises(Exception):
+        pipeline.run_refresh(spark, broken, target, at=AT).collect()
+    assert sorted(spark.read.parquet(os.path.join(target, "star", "fact_vote_party")).collect()) == before
+
+
+def test_nesting_then_flattening_is_lossless(spark, golden):
+    from pyspark.sql import functions as F
+
+    fvc = Star.from_folder(spark, golden).fvc
+    nested = fvc.groupBy("election_id", "prov_id", "cons_id").agg(
+        F.collect_list(F.struct("mp_candidate_id", "party_id", "mp_app_rank", "mp_candidate_vote",
+                                "mp_app_vote_percent")).alias("candidates")
+    )
+    flat = nested.select("election_id", "prov_id", "cons_id", F.inline("candidates"))
+    assert sorted(flat.collect()) == sorted(fvc.collect())
