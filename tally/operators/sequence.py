@@ -77,3 +77,23 @@ def next_value(
         .withColumn(name, F.when(F.col("_next_in").isNotNull(), F.col("_next_in")).otherwise(F.col("_carried")))
         .drop("_bucket", "_next_in", "_carried")
     )
+
+
+def running_sum(
+    df: DataFrame, keys: Sequence[str], bucket: Column, order: str, value: str, name: str
+) -> DataFrame:
+    """Add `name`: the sum of `value` (NULLs skipped) over the key's rows up to and
+    including this one in `order` (rows with equal `order` are not expected).
+    `bucket` must be a non-decreasing function of `order`."""
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_sum_in", F.sum(value).over(within))
+    totals = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_bsum"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.withColumn("_carried", F.sum("_bsum").over(before)).drop("_bsum")
+    return (
+        b.join(carried, [*keys, "_bucket"], "left")
+        .withColumn(name, F.coalesce("_sum_in", F.lit(0)) + F.coalesce("_carried", F.lit(0)))
+        .drop("_bucket", "_sum_in", "_carried")
+    )

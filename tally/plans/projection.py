@@ -23,7 +23,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions import lenient_int
+from tally.functions import floor_hour, lenient_int
+from tally.operators.sequence import running_sum
 from tally.operators.current import current_cons_reports
 from tally.plans import silver
 from tally.sources.tables import Feeds
@@ -43,18 +44,24 @@ def report_shares(reports: DataFrame) -> DataFrame:
     )
     total = F.sum("v").over(Window.partitionBy(*REPORT_KEYS))
     progress = F.least(F.greatest(F.col("percent_count") / 100.0, F.lit(0.0)), F.lit(1.0))
-    so_far = Window.partitionBy("election_id", "cons_id", "party_id").orderBy("reported_at").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return (
+    shares = (
         rows.withColumn("_t", total)
         .filter(F.col("_t") > 0)
         .select(
             *REPORT_KEYS, "party_id", "percent_count",
             (F.col("v") * 100.0 / F.col("_t")).alias("share"),
             progress.alias("progress"),
+            F.lit(1).cast("bigint").alias("_one"),
         )
-        .withColumn("mean_share", F.avg("share").over(so_far))
+    )
+    # Running mean over the party's reports so far, computed per hour bucket and carried.
+    keys = ["election_id", "cons_id", "party_id"]
+    hour = floor_hour("reported_at")
+    shares = running_sum(shares, keys, hour, "reported_at", "share", "_sum")
+    shares = running_sum(shares, keys, hour, "reported_at", "_one", "_n")
+    return (
+        shares.withColumn("mean_share", F.col("_sum") / F.col("_n"))
+        .drop("_sum", "_n", "_one")
         .withColumn("share_x_remaining", F.col("share") * (1.0 - F.col("progress")))
         .withColumn("mean_x_remaining", F.col("mean_share") * (1.0 - F.col("progress")))
     )

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tally.functions import floor_hour
-from tally.operators.sequence import max_of_strictly_earlier, next_value, previous_value
+from tally.operators.sequence import max_of_strictly_earlier, next_value, previous_value, running_sum
 
 T0 = dt.datetime(2026, 2, 8, 17, 0, 0)
 
@@ -60,3 +60,16 @@ def test_max_of_strictly_earlier_matches_plain_scan(spark):
     want = sorted((t, v, max([w for _, s, w in rows if s < t], default=None)) for _, t, v in rows)
     assert got == want
     assert df.select(F.countDistinct(floor_hour("fetched"))).first()[0] > 3
+
+
+def test_running_sum_matches_plain_scan(spark):
+    rows = sorted({(k, t, v) for k, t, v in _rows()}, key=lambda r: (r[0], r[1]))
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v int")
+    got = {(r.k, r.t, r.s) for r in running_sum(df, ["k"], floor_hour("t"), "t", "v", "s").collect()}
+    want = set()
+    for key in {r[0] for r in rows}:
+        acc = 0
+        for k, t, v in sorted((r for r in rows if r[0] == key), key=lambda r: r[1]):
+            acc += v or 0
+            want.add((k, t, acc))
+    assert got == want
