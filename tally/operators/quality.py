@@ -76,24 +76,26 @@ def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     def scope(same_election: bool):
         return F.col("election_id") if same_election else F.lit(None).cast("bigint")
 
-    parts = []
-    for child, ccol, parent, pcol, same in schemas.FOREIGN_KEYS:
-        parts.append(
-            tables[child].select(
-                F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"), scope(same).alias("scope"),
-                F.col(ccol).cast("string").alias("ref"), F.lit(child).alias("child_table"),
-                F.lit(ccol).alias("child_column"), F.lit(1).cast("bigint").alias("n"), F.lit(False).alias("is_parent"),
-            ).filter(F.col("ref").isNotNull())
+    def entry(parent, pcol, same, child, ccol, is_parent):
+        return F.struct(
+            F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"),
+            scope(same).alias("scope"),
+            (F.col(pcol) if is_parent else F.col(ccol)).cast("string").alias("ref"),
+            F.lit(child).cast("string").alias("child_table"), F.lit(ccol).cast("string").alias("child_column"),
+            F.lit(0 if is_parent else 1).cast("bigint").alias("n"), F.lit(is_parent).alias("is_parent"),
         )
+
+    # Each table is read once: all its references (as a child) and all its keys (as a
+    # parent) are unpivoted in one pass.
+    entries: dict[str, list] = {}
+    for child, ccol, parent, pcol, same in schemas.FOREIGN_KEYS:
+        entries.setdefault(child, []).append(entry(parent, pcol, same, child, ccol, False))
     for parent, pcol, same in sorted({(p, pc, same) for _, _, p, pc, same in schemas.FOREIGN_KEYS}):
-        parts.append(
-            tables[parent].select(
-                F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"), scope(same).alias("scope"),
-                F.col(pcol).cast("string").alias("ref"), F.lit(None).cast("string").alias("child_table"),
-                F.lit(None).cast("string").alias("child_column"), F.lit(0).cast("bigint").alias("n"),
-                F.lit(True).alias("is_parent"),
-            ).filter(F.col("ref").isNotNull())
-        )
+        entries.setdefault(parent, []).append(entry(parent, pcol, same, None, None, True))
+    parts = [
+        tables[name].select(F.inline(F.array(*items))).filter(F.col("ref").isNotNull())
+        for name, items in entries.items()
+    ]
     # Partial aggregation collapses repeated values map-side before the shuffle.
     everything = _union([p.select(*cols) for p in parts]).groupBy(*[c for c in cols if c != "n"]).agg(
         F.sum("n").alias("n")

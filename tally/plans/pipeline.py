@@ -207,11 +207,10 @@ def publish_views(star: Star) -> list[str]:
 
 
 def _star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The conformed star of `folder`, computed once and staged under the checkpoint
-    folder, so jobs that read every table several times (checks, exports) read files
-    instead of recomputing current reports from the raw feeds each time."""
-    staging = scratch_folder(spark, f"star-staged-{uuid.uuid4().hex}")
-    return stage_tables(spark, conformed_star(Star.from_folder(spark, folder)), staging)
+    """The conformed star of `folder`. Each check reads every table at most a few times,
+    so they run on the plans directly; `publish_star`, which runs all checks and then
+    writes, stages the tables first."""
+    return conformed_star(Star.from_folder(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
