@@ -32,19 +32,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
+    """The shared folder for checkpoints and jobs' own output.
 
-    On a cluster this must be set by whoever runs the job, to a folder every executor
-    can reach; jobs refuse to run without it. Only on a local master, when it is unset
-    (as in tests), a fresh local folder is taken and recorded in the session.
+    On a cluster this is `spark.checkpoint.dir` (or a directory given to
+    `SparkContext.setCheckpointDir`), which must name a folder every executor can reach;
+    jobs refuse to run without one. Only on a local master with neither set (as in
+    tests) is a fresh local folder taken and given to `setCheckpointDir`.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tally-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tally-ckpt-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
