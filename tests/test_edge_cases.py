@@ -127,3 +127,34 @@ def test_heatmap_shares_sum_to_100(spark, root):
     df = reports.v_heatmap_province_party(spark, os.path.join(root, "sf0.01"))
     sums = df.groupBy("election_id", "province").agg(F.sum("vote_percent").alias("s")).collect()
     assert all(abs(r.s - 100.0) < 1e-6 for r in sums if r.s is not None)
+
+
+def test_level_top_parties_resolve_by_name(spark, root, tmp_path):
+    # Blue's list votes raised to Red's total (951): the KPI takes "Blue" before "Red".
+    folder = _variant(spark, root, tmp_path, lambda r: _set_list(r, "BBB_1", {2: 60 + 141, 4: 60}))
+    top = reports.top_party_constituency(spark, folder).collect()
+    assert [(t.name, t.total_vote) for t in top] == [("Blue", 951)]
+
+
+def test_level_seats_in_a_province_go_to_more_votes_then_all(spark, root, tmp_path):
+    def level(rows):
+        # Red and Blue each win one seat of two in Alpha; candidate votes decide.
+        rows["cons_results"] = [r for r in rows["cons_results"] if r[2] != "BKK_3"]
+
+    folder = _variant(spark, root, tmp_path, level)
+    alpha = [r for r in reports.v_map_winner_constituency(spark, folder).collect() if r.province == "Alpha"]
+    # Red 500+400 = 900 candidate votes against Blue 300+400 = 700.
+    assert [(r.name, r.total_seat) for r in alpha] == [("Red", 1)]
+
+    def fully_level(rows):
+        level(rows)
+        rows["cons_results"] = [
+            r[:7] + ([(c[0], c[1], 350 if c[1] in ("1", "2") else c[2], c[3], c[4]) for c in r[7]],) + r[8:]
+            if r[2] in ("BKK_1", "BKK_2") else r
+            for r in rows["cons_results"]
+        ]
+
+    folder = _variant(spark, root, tmp_path / "b", fully_level)
+    alpha = sorted((r.name, r.total_seat) for r in reports.v_map_winner_constituency(spark, folder).collect()
+                   if r.province == "Alpha")
+    assert alpha == [("Blue", 1), ("Red", 1)]
