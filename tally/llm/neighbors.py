@@ -24,7 +24,7 @@ PROJECTIONS = 64
 THRESHOLD = 0.5
 #: Vectors a query verifies in a shard before its windows stop growing: a number and a share.
 #: In 64 dimensions, with neighbours not much nearer than the rest, this finds 95 % of them.
-VERIFIED, VERIFIED_SHARE = 100, 0.15
+VERIFIED, VERIFIED_SHARE = 500, 0.15
 #: Half the first window, in units of the vectors' length, and how it grows.
 WINDOW, GROWTH = 0.9, 1.2
 
