@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm.words import WORD_PATTERN
-from tally.session import checkpoint_root
+from tally.llm.tables import stored
 from tally.sources.tables import read_table
 
 #: Weights by a source's place in code point order, repeating.
@@ -130,7 +130,6 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its size, its source's size and target, and the words the mix takes."""
-    checkpoint_root(spark)
     docs = read_table(spark, folder, "documents")
-    sized = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")))
     return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken")

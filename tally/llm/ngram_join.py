@@ -26,12 +26,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.graph import component_roots
+from tally.llm.tables import stored
 from tally.llm.words import mix, shingle_set, split_words
-from tally.session import checkpoint_root
 from tally.sources.tables import read_table
 
 #: Shingles that one comparing task takes at most; its memory is about 60 bytes a shingle.
@@ -50,7 +50,7 @@ def leading_tokens(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]
     Tokens whose hash falls under a fixed bound come first in the order. If a set has
     fewer of them than its prefix needs, the next tokens by hash fill the prefix.
     """
-    bound = np.uint64(min(1.0, 2 * (100 - percent) / 100 + 0.02) * (2**64 - 2**11))
+    bound = np.uint64(min(1.0, 1.6 * (100 - percent) / 100 + 0.02) * (2**64 - 2**11))
     order = mix(shingles, 1)
     first = shingles[order <= bound]
     need = prefix_length(len(shingles), percent)
@@ -103,21 +103,22 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     missing component. Rows that repeat an id count as one document where links are
     followed. An empty table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
-    profiles = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .mapInArrow(
+    profiles = stored(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
             _profiles(words, percent),
             "doc_id long, text_key binary, n_shingles long, behind int, tokens array<long>",
         )
-        .checkpoint()
     )
-    firsts = (
+    firsts = stored(
         profiles.where("doc_id is not null and n_shingles > 0")
-        .groupBy("text_key")
+        .groupBy("text_key", "n_shingles")
         .agg(F.min("doc_id").alias("first_id"))
-    ).checkpoint()
-    groups = candidate_groups(profiles, firsts)
+    )
+    groups = stored(
+        firsts.withColumn("node", F.xxhash64("text_key"))
+        .join(candidate_groups(profiles), "node")
+        .select(F.col("first_id").alias("doc_id"), "n_shingles", "candidates")
+    )
     links = linked_texts(docs, groups, words, percent)
     roots = component_roots(
         links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
@@ -142,33 +143,32 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def candidate_groups(profiles: DataFrame, firsts: DataFrame) -> DataFrame:
-    """`(doc_id, n_shingles, candidates)`: texts that share a prefix token, rarest first,
-    directly or through others; texts that share none are left out."""
-    texts = profiles.join(
-        firsts.select("text_key", F.col("first_id").alias("doc_id")), ["text_key", "doc_id"]
-    ).dropDuplicates(["doc_id"])
-    texts = texts.select("doc_id", "n_shingles", F.xxhash64("doc_id").alias("node"), "behind", "tokens").checkpoint()
-    tokens = texts.select("node", "behind", F.explode("tokens").alias("token"))
+def candidate_groups(profiles: DataFrame) -> DataFrame:
+    """`(node, candidates)` for texts that share a prefix token, rarest first, directly or
+    through others; texts that share none are left out. A node is the hash of a text's
+    key, so copies are one node."""
+    tokens = profiles.where("doc_id is not null").select(
+        F.xxhash64("text_key").alias("node"), "behind", F.explode("tokens").alias("token")
+    )
     shared = (
         tokens.groupBy("token")
-        .agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("hub"))
-        .where("texts > 1")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("node").alias("low"), F.max("node").alias("high"))
+        .where("low < high")
+        .select("token", "rows")
     )
-    most_frequent_first = Window.partitionBy("node").orderBy(F.desc("texts"), "token")
-    edges = (
+    # Of the tokens that others have too, the most frequent lie behind the prefix.
+    frequent_first = F.sort_array(F.collect_set(F.struct("rows", "token")), asc=False)
+    prefixes = stored(
         tokens.join(shared, "token")
-        .withColumn("place", F.row_number().over(most_frequent_first))
-        .where("place > behind")
-        .select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    )
-    roots = component_roots(edges)
-    return (
-        texts.select("doc_id", "n_shingles", "node")
-        .join(roots, "node")
-        .select("doc_id", "n_shingles", F.col("root").alias("candidates"))
-        .checkpoint()
+        .groupBy("node", "behind")
+        .agg(frequent_first.alias("found"))
+        .where(F.size("found") > F.col("behind"))
+        .select("node", F.explode(F.slice("found", F.col("behind") + 1, F.size("found"))).alias("found"))
+        .select("node", "found.token")
     )
+    hubs = prefixes.groupBy("token").agg(F.min("node").alias("hub"))
+    roots = component_roots(prefixes.join(hubs, "token").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    return roots.select("node", F.col("root").alias("candidates"))
 
 
 def linked_texts(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:

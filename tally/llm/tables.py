@@ -1,0 +1,20 @@
+"""Intermediate results as tables in the session's shared folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from tally.session import scratch_folder
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """`frame`, written once as Parquet under the checkpoint folder and read from there.
+
+    What follows starts from the files: nothing before is computed again, also not when
+    an executor is lost, and Spark knows the table's size.
+    """
+    path = scratch_folder(frame.sparkSession, f"table-{uuid.uuid4().hex}")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
