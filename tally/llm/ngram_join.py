@@ -196,12 +196,30 @@ def linked_texts(docs: DataFrame, groups: DataFrame, words: int, percent: int) -
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return (
-        placed.join(texts, "doc_id")
+        placed.join(likely_members(texts, groups), "doc_id")
         .groupBy("task", F.col("blocks") == 1, "low", "high")
         .applyInPandas(_compare(words, percent), "a long, b long")
     )
 
 
+def likely_members(docs: DataFrame, chosen: DataFrame, bits: int = 1 << 22) -> DataFrame:
+    """The rows of `docs` whose hashed `doc_id` is that of a chosen one, and a few others.
+
+    The hashes are sent to all tasks as a bitmap of fixed size, half a megabyte, which
+    spares most other texts the shuffle of a join. With very many chosen documents the
+    bitmap fills up and lets everything pass.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    word, bit = F.floor(place / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    bitmap = chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bitmap"))
+    return (
+        docs.withColumn("word", word)
+        .join(F.broadcast(bitmap), "word")
+        .where(F.col("bitmap").bitwiseAND(bit) != 0)
+        .drop("word", "bitmap")
+    )
+
+
 def _compare(words: int, percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("doc_id").sort_values("doc_id")

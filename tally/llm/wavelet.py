@@ -33,6 +33,9 @@ _BLOCK = 64  # bytes of a plane between two counts
 #: Tokens of one shard file, unless a single document has more.
 SHARD_TOKENS = 2_000_000
 
+#: Shard files that one task reads, on average.
+SHARDS_PER_TASK = 4
+
 
 class WaveletMatrix:
     """A sequence of ids as bit planes, from the highest bit to the lowest."""
@@ -209,8 +212,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
             return pa.RecordBatch.from_arrays([pa.array([v]) for v in row], names=["part", "piece", "name", "n_tokens"])
 
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                rows = batch.slice(first, 1000)
+            for first in range(0, batch.num_rows, 3000):
+                rows = batch.slice(first, 3000)
                 for doc, found in zip(rows.column("doc_id").to_pylist(), encode(rows.column("text").to_pylist())):
                     if ids and waiting + len(found) + 1 > shard_tokens:
                         yield flush()
@@ -262,7 +265,8 @@ def read_shards(shards: DataFrame) -> DataFrame:
                         names=["doc_id", "start", "n_tokens", "ids"],
                     )
 
-    spread = shards.select("path", "start").repartition("path")
+    tasks = -(-shards.count() // SHARDS_PER_TASK)
+    spread = shards.select("path", "start").repartition(max(1, tasks), "path")
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
