@@ -59,8 +59,13 @@ def ceil_hour(ts: Column | str) -> Column:
     return F.when(fl == t, fl).otherwise(fl + F.expr("INTERVAL 1 HOUR"))
 
 
+def timestamp_literal(at: _dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal that shows the same clock time in every time zone."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def stamp_updated_at(at: _dt.datetime | None = None) -> Column:
     """Load time column: the given instant, or the query's local timestamp."""
     if at is None:
         return F.localtimestamp()
-    return F.lit(at).cast("timestamp_ntz")
+    return timestamp_literal(at)

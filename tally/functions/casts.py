@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 # Integer text as the feeds send it: sign, digits, optional fraction.
 INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]+)?$"
 
+# How `from_json` writes a decimal number of ten million and more as text.
+LARGE_DECIMAL = r"^-?[0-9][.][0-9]+E[0-9]+$"
+
+# A decimal number, with or without an exponent; not `NaN` or `1.5d`.
+NUMBER_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -44,8 +50,16 @@ def usable_int_text(c: Column | str) -> Column:
 def json_lenient_long(raw: Column | str, target: str = "bigint") -> Column:
     """A JSON scalar extracted as text (a number or a numeric string) to an integer.
 
-    `from_json` with a STRING field keeps both `7` and `"7"` as the text `7`, and a
-    number written with an exponent (`1e3`) as given; exponents are not integers in
-    the feed's sense and give NULL. Arrays and objects never match the pattern.
+    `from_json` with a STRING field keeps both `7` and `"7"` as the text `7`, but writes a
+    large decimal such as `12345678.0` as `1.2345678E7`; that form goes through a decimal.
+    Arrays and objects never match the pattern.
     """
-    return _integer_part(raw).try_cast(target)
+    text = _as_col(raw)
+    large = F.when(text.rlike(LARGE_DECIMAL), text.try_cast("decimal(38,10)").cast("string"))
+    return _integer_part(F.coalesce(large, text)).try_cast(target)
+
+
+def json_lenient_double(raw: Column | str) -> Column:
+    """A JSON scalar extracted as text to a DOUBLE; NULL unless it is a plain number."""
+    text = F.trim(_as_col(raw))
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions import floor_hour, lenient_int, lenient_long, percent, usable_int_text
+from tally.functions import floor_hour, json_lenient_double, json_lenient_long, lenient_int, percent, usable_int_text
 from tally.operators.sequence import max_of_strictly_earlier, previous_value
 from tally.operators.current import current_cons_reports, current_province_reports
 from tally.plans import silver
 from tally.plans.reports import v_scatter_competition_of
 from tally.plans.star import Star, dim_constituency_from
-from tally.sources.documents import parse_party_documents
+from tally.sources.documents import DOCUMENT_SCHEMA, json_validity, parse_party_documents
 from tally.sources.tables import RAW_TABLES, Feeds
 
 CONS_KEYS = ["election_id", "cons_id"]
@@ -116,15 +116,16 @@ def reporting_completeness_of(constituency_info: DataFrame, cons_results: DataFr
 
 def latest_national_party_totals_of(stats_party_docs: DataFrame) -> DataFrame:
     """National party totals from each election's latest valid raw document."""
-    parsed = parse_party_documents(stats_party_docs).filter("is_valid")
+    valid = stats_party_docs.filter(json_validity("body"))
     w = Window.partitionBy("election_id").orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
-    latest = parsed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    return latest.select("election_id", "doc_id", F.inline("doc.result_party")).select(
+    latest = valid.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    parsed = latest.withColumn("doc", F.from_json("body", DOCUMENT_SCHEMA))
+    return parsed.select("election_id", "doc_id", F.inline("doc.result_party")).select(
         "election_id",
         "doc_id",
-        lenient_int("party_id").alias("party_id"),
-        lenient_long("party_vote").alias("party_vote"),
-        F.col("party_vote_percent").try_cast("double").alias("party_vote_percent"),
+        json_lenient_long("party_id", "int").alias("party_id"),
+        json_lenient_long("party_vote").alias("party_vote"),
+        json_lenient_double("party_vote_percent").alias("party_vote_percent"),
     )
 
 

@@ -194,12 +194,19 @@ def load_warehouse(tables: dict[str, DataFrame], url: str, properties: dict,
         sink_jdbc(df, url, name, properties, mode="overwrite")
 
 
-def publish_views(star: Star) -> list[str]:
-    """Register the eight dashboard reports as temporary views under their view names."""
+def publish_views(star: Star, database: str, target: str) -> list[str]:
+    """Publish the eight dashboard reports in `database` under their view names.
+
+    Each is a catalog table with its files under `target`, computed once per publish, so
+    that other sessions and BI tools read finished rows.
+    """
+    spark = star.dim_party.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
     for view, job in reports.DASHBOARD_VIEWS.items():
-        job(star).createOrReplaceTempView(view)
-        names.append(view)
+        name = f"{database}.{view}"
+        job(star).write.mode("overwrite").option("path", os.path.join(target, view)).saveAsTable(name)
+        names.append(name)
     return names
 
 
@@ -306,10 +313,11 @@ def load_warehouse_jdbc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the dashboard views over the star built from `folder`; report their rows."""
-    names = publish_views(Star.from_folder(spark, folder))
+    """Publish the dashboard views over the star built from `folder`; report their rows."""
+    target = scratch_folder(spark, f"dashboard-{uuid.uuid4().hex}")
+    names = publish_views(Star.from_folder(spark, folder), "election_dashboard", target)
     parts = [
-        spark.table(v).agg(F.count("*").cast("bigint").alias("rows")).select(F.lit(v).alias("view_name"), "rows")
+        spark.table(v).agg(F.count("*").cast("bigint").alias("rows")).select(F.lit(v.split(".")[-1]).alias("view_name"), "rows")
         for v in names
     ]
     out = parts[0]

@@ -281,14 +281,14 @@ def v_map_winner_party_of(star: Star) -> DataFrame:
 
 # The dashboard views under the names BI tools query them by.
 DASHBOARD_VIEWS = {
-    "v_kpi_total_voter": total_voter_of,
-    "v_kpi_top_party_vote": top_party_constituency_of,
+    "total_voter": total_voter_of,
+    "top_party_constituency": top_party_constituency_of,
     "view_bar_party_seat": view_bar_party_seat_of,
     "v_kpi_top_party_seat": v_kpi_top_party_seat_of,
     "v_heatmap_province_party": v_heatmap_province_party_of,
     "v_scatter_competition": v_scatter_competition_of,
-    "view_map_winner_constituency": v_map_winner_constituency_of,
-    "view_map_winner_party": v_map_winner_party_of,
+    "v_map_winner_constituency": v_map_winner_constituency_of,
+    "v_map_winner_party": v_map_winner_party_of,
 }
 
 

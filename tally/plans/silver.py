@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions import json_lenient_long, lenient_int
+from tally.functions import json_lenient_double, json_lenient_long, lenient_int
 from tally.sources.documents import parse_party_documents
 from tally.sources.tables import Feeds
 
@@ -156,7 +156,7 @@ def party_vote_summary(stats_party_docs: DataFrame) -> DataFrame:
         json_lenient_long("party_id", "int").alias("party_id"),
         F.col("party_name").alias("party_name"),
         json_lenient_long("party_vote").alias("party_vote"),
-        F.col("party_vote_percent").try_cast("double").alias("party_vote_percent"),
+        json_lenient_double("party_vote_percent").alias("party_vote_percent"),
     )
 
 

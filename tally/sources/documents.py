@@ -2,8 +2,8 @@
 
 Validity is decided by a strict JSON parser: one complete value, JSON white space
 around it allowed, nothing after it, no `NaN`/`Infinity`. Spark's own lenient parsers
-accept trailing text after the first value, so the check runs as an Arrow-batched
-pandas UDF; the structure is then read JVM-side with `from_json` and an explicit schema.
+accept trailing text after the first value, so the check reads the text inside a list and
+an object; the structure is then read with `from_json` and an explicit schema.
 
 Leaves are read as text so that numbers sent either as JSON numbers or as strings both
 survive; the jobs convert them with the lenient integer rule.
@@ -11,9 +11,6 @@ survive; the jobs convert them with the lenient integer rule.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,28 +38,19 @@ PARTY_SCHEMA = T.StructType(
 DOCUMENT_SCHEMA = T.StructType([T.StructField("result_party", T.ArrayType(PARTY_SCHEMA))])
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _strict_valid(text: str | None) -> bool:
-    if text is None:
-        return False
-    try:
-        json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return False
-    return True
-
-
-@F.pandas_udf(T.BooleanType())
-def is_valid_json(bodies: pd.Series) -> pd.Series:
-    """True when the text is exactly one syntactically valid JSON value."""
-    return bodies.map(_strict_valid).astype(bool)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false"}
 
 
 def json_validity(body: Column | str) -> Column:
-    return is_valid_json(F.col(body) if isinstance(body, str) else body)
+    """True when the text is exactly one syntactically valid JSON value.
+
+    As the only element of a list and as the only value of an object, a single value gives
+    a size of 1 each time; text after the value breaks one or the other.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    named = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), "map<string,string>", _STRICT)
+    return F.coalesce((F.size(listed) == 1) & (F.size(named) == 1), F.lit(False))
 
 
 def parse_party_documents(docs: DataFrame, body: str = "body") -> DataFrame:

@@ -22,8 +22,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tally.functions import timestamp_literal
 from tally.operators.current import current_cons_reports
 from tally.plans import silver
 from tally.plans.star import fact_vote_party_from
@@ -34,73 +36,89 @@ KEYS = ["election_id", "cons_id"]
 FACT_COLUMNS = ["election_id", "prov_id", "cons_id", "party_id", "party_list_vote", "party_list_vote_percent"]
 
 
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
-    path = os.path.join(table, "_commits")
+def _head(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest commit: which version holds each election, and the high-water mark."""
     try:
-        return spark.read.schema("version BIGINT, high_water TIMESTAMP_NTZ").json(os.path.join(path, "*"))
-    except Exception as err:  # no commit yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        commits = spark.read.parquet(os.path.join(table, "_commits"))
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no commit yet
             return None
         raise
+    newest = commits.agg(F.max("version")).first()[0]
+    return commits.filter(F.col("version") == newest)
 
 
 def last_commit(spark: SparkSession, table: str) -> tuple[int, object] | None:
     """(version, high-water mark) of the newest committed version, or None."""
-    commits = _commits(spark, table)
-    if commits is None:
-        return None
-    row = commits.orderBy(F.col("version").desc()).select("version", "high_water").first()
+    head = _head(spark, table)
+    row = head.select("version", "high_water").first() if head is not None else None
     return (row["version"], row["high_water"]) if row else None
 
 
+def _held(spark: SparkSession, table: str, head: DataFrame, part: str) -> DataFrame:
+    """Rows of all elections, each from the version that the commit names for it."""
+    versions = [r[0] for r in head.select("held_in").distinct().collect()]
+    paths = [os.path.join(table, f"v={v}", part) for v in versions]
+    rows = spark.read.option("basePath", table).parquet(*paths)
+    holders = head.select("election_id", F.col("held_in").alias("v"))
+    return rows.join(holders, ["election_id", "v"], "left_semi").drop("v")
+
+
 def read_fact(spark: SparkSession, table: str) -> DataFrame:
     """The list-ballot fact as of the newest committed version."""
-    head = last_commit(spark, table)
+    head = _head(spark, table)
     if head is None:
         raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(os.path.join(table, f"v={head[0]}", "fact")).select(*FACT_COLUMNS)
+    return _held(spark, table, head, "fact").select(*FACT_COLUMNS)
 
 
 def refresh(spark: SparkSession, cons_results: DataFrame, table: str, until=None,
             exclude_cons_ids=silver.LIST_PLACEHOLDER_CONS_IDS) -> int:
     """Merge rows fetched after the last high-water mark (and at or before `until`).
 
-    Returns the version committed (unchanged if nothing new arrived).
+    Only elections with a newer report are written, whole, into the new version; the
+    commit says which version holds each election, so files of the others stay as they
+    are. Returns the version committed (unchanged if nothing new arrived).
     """
-    head = last_commit(spark, table)
+    head = _head(spark, table)
+    version, mark = last_commit(spark, table) if head is not None else (-1, None)
     rows = cons_results.filter(~F.col("cons_id").isin(*exclude_cons_ids))
-    if head is not None and head[1] is not None:
-        rows = rows.filter(F.col("fetched_at") > F.lit(head[1]))
+    if mark is not None:
+        rows = rows.filter(F.col("fetched_at") > timestamp_literal(mark))
     if until is not None:
-        rows = rows.filter(F.col("fetched_at") <= F.lit(until))
+        rows = rows.filter(F.col("fetched_at") <= timestamp_literal(until))
     high_water = rows.agg(F.max("fetched_at")).first()[0]
     if high_water is None:
-        return head[0] if head else -1
-    incoming = current_cons_reports(
+        return version
+    version += 1
+    out = os.path.join(table, f"v={version}")
+    winners = current_cons_reports(
         rows.select("election_id", "prov_id", "cons_id", "reported_at", "result_party")
     )
-    version = 0 if head is None else head[0] + 1
-    out = os.path.join(table, f"v={version}")
-    if head is None:
-        winners = incoming
-        reports = incoming.select(*KEYS, "reported_at")
-        fact = fact_vote_party_from(incoming, exclude_cons_ids)
-    else:
-        prev = os.path.join(table, f"v={head[0]}")
-        held_reports = spark.read.parquet(os.path.join(prev, "reports"))
-        held_fact = spark.read.parquet(os.path.join(prev, "fact"))
-        winners = incoming.join(
-            held_reports.withColumnRenamed("reported_at", "_held"), KEYS, "left"
-        ).filter(F.col("_held").isNull() | (F.col("reported_at") > F.col("_held"))).drop("_held")
-        replaced = winners.select(*KEYS)
-        reports = held_reports.join(replaced, KEYS, "left_anti").unionByName(winners.select(*KEYS, "reported_at"))
-        fact = held_fact.join(replaced, KEYS, "left_anti").unionByName(
-            fact_vote_party_from(winners, exclude_cons_ids).select(*FACT_COLUMNS)
-        )
+    holders = None
+    if head is not None:
+        held = _held(spark, table, head, "reports")
+        winners = winners.join(held.withColumnRenamed("reported_at", "_held"), KEYS, "left").filter(
+            F.col("_held").isNull() | (F.col("reported_at") > F.col("_held"))
+        ).drop("_held")
+        holders = head.select("election_id", "held_in")
+    reports = winners.select(*KEYS, "reported_at")
+    fact = fact_vote_party_from(winners, exclude_cons_ids).select(*FACT_COLUMNS)
+    if head is not None:
+        touched, replaced = winners.select("election_id").distinct(), winners.select(*KEYS)
+        kept = held.join(touched, "election_id", "left_semi").join(replaced, KEYS, "left_anti")
+        reports = reports.unionByName(kept.select(*KEYS, "reported_at"))
+        kept = _held(spark, table, head, "fact").join(touched, "election_id", "left_semi").join(replaced, KEYS, "left_anti")
+        fact = fact.unionByName(kept.select(*FACT_COLUMNS))
     reports.write.mode("overwrite").parquet(os.path.join(out, "reports"))
-    fact.select(*FACT_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, "fact"))
-    commit = spark.createDataFrame([(version, high_water)], "version BIGINT, high_water TIMESTAMP_NTZ")
-    commit.coalesce(1).write.mode("overwrite").json(os.path.join(table, "_commits", f"{version:012d}"))
+    fact.write.mode("overwrite").parquet(os.path.join(out, "fact"))
+    written = spark.read.parquet(os.path.join(out, "reports")).select("election_id").distinct()
+    commit = written.withColumn("held_in", F.lit(version).cast("bigint"))
+    if holders is not None:
+        commit = commit.unionByName(holders.join(written, "election_id", "left_anti"))
+    commit.withColumn("high_water", timestamp_literal(high_water)).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(table, "_commits", f"version={version}")
+    )
     return version
 
 
