@@ -183,7 +183,7 @@ def text_encoder(path: str) -> tuple[PrefixEncoder, ChunkEncoder]:
         split_texts = [split(text) for text in texts]
         fresh = {piece.encode("utf-8", "replace"): piece for piece in set().union(*split_texts) if piece not in pieces}
         ids = {fresh[data]: ids for data, ids in encoder.encode_all(fresh)}
-        if len(pieces) + len(ids) < 400_000:
+        if len(pieces) + len(ids) < 200_000:
             pieces.update(ids)
         out = []
         for parts in split_texts:
@@ -196,6 +196,11 @@ def text_encoder(path: str) -> tuple[PrefixEncoder, ChunkEncoder]:
     return encoder, ChunkEncoder(ids_of)
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """`docs` with a column `ids`: the tokens of `text` as little-endian uint32 bytes.
 
@@ -225,10 +230,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     encoded = encoded.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = text_encoder(ranks_path)
+        token = _token_bytes(ranks_path).__getitem__
         for batch in batches:
             for part in _slices(batch):
-                texts = [encoder.decode(np.frombuffer(i or b"", "<u4").tolist()) for i in part.column("ids").to_pylist()]
+                texts = [b"".join(map(token, np.frombuffer(i or b"", "<u4").tolist())) for i in part.column("ids").to_pylist()]
                 yield part.append_column("decoded", pa.array(texts, pa.binary()))
 
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
