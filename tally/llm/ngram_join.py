@@ -50,7 +50,7 @@ def leading_tokens(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]
     Tokens whose hash falls under a fixed bound come first in the order. If a set has
     fewer of them than its prefix needs, the next tokens by hash fill the prefix.
     """
-    bound = np.uint64(min(1.0, 1.6 * (100 - percent) / 100 + 0.02) * (2**64 - 2**11))
+    bound = np.uint64(min(1.0, 1.3 * (100 - percent) / 100 + 0.02) * (2**64 - 2**11))
     order = mix(shingles, 1)
     first = shingles[order <= bound]
     need = prefix_length(len(shingles), percent)
