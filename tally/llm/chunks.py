@@ -23,7 +23,7 @@ class ChunkEncoder:
     to `capacity`, which bounds a worker's memory; later ones are encoded per batch.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], capacity: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], capacity: int = 200_000):
         self._encode = encode
         self._capacity = capacity
         self._known: dict[str, bytes] = {}

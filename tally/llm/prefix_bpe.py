@@ -183,7 +183,7 @@ def text_encoder(path: str) -> tuple[PrefixEncoder, ChunkEncoder]:
         split_texts = [split(text) for text in texts]
         fresh = {piece.encode("utf-8", "replace"): piece for piece in set().union(*split_texts) if piece not in pieces}
         ids = {fresh[data]: ids for data, ids in encoder.encode_all(fresh)}
-        if len(pieces) + len(ids) < 200_000:
+        if len(pieces) + len(ids) < 100_000:
             pieces.update(ids)
         out = []
         for parts in split_texts:
@@ -220,7 +220,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     return docs.mapInArrow(run, StructType([*docs.schema, StructField("ids", BinaryType())]))
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 3000) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
 

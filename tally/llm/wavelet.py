@@ -212,8 +212,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
             return pa.RecordBatch.from_arrays([pa.array([v]) for v in row], names=["part", "piece", "name", "n_tokens"])
 
         for batch in batches:
-            for first in range(0, batch.num_rows, 3000):
-                rows = batch.slice(first, 3000)
+            for first in range(0, batch.num_rows, 1500):
+                rows = batch.slice(first, 1500)
                 for doc, found in zip(rows.column("doc_id").to_pylist(), encode(rows.column("text").to_pylist())):
                     if ids and waiting + len(found) + 1 > shard_tokens:
                         yield flush()
