@@ -2,8 +2,8 @@
 
 Each check is one Spark job over the star tables and returns one row per rule with a
 violation count, so a clean run is a table of zeros. Per table, all columns are checked
-in a single aggregate pass; uniqueness is a grouped count; references are anti joins
-against the parent's distinct keys.
+in a single aggregate pass; all keys of a table are counted in one grouping; references
+and the parents' keys meet in one shuffle.
 """
 
 from __future__ import annotations
@@ -43,20 +43,33 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, key_columns, violations): key values held by two or more rows."""
-    parts = []
+    """(table_name, key_columns, violations): key values held by two or more rows.
+
+    A table is read once for all its keys: each row gives one entry per key, and equal
+    entries are counted before the shuffle. Keys with a NULL part are left out.
+    """
+    keys_of: dict[str, list[tuple]] = {}
     for table, key in schemas.UNIQUE_KEYS:
+        keys_of.setdefault(table, []).append(tuple(key))
+    parts = []
+    for table, keys in keys_of.items():
         df = tables[table]
-        scope = ["election_id"] if "election_id" in df.columns else []
-        dupes = (
-            df.dropna(subset=list(key))
-            .groupBy(*scope, *key)
+        scope = F.col("election_id") if "election_id" in df.columns else F.lit(None).cast("bigint")
+        entries = [
+            F.struct(F.lit(i).alias("_key"), scope.alias("_scope"), F.array(*[F.col(c).cast("string") for c in key]).alias("_held"))
+            for i, key in enumerate(keys)
+        ]
+        repeated = (
+            df.select(F.inline(F.array(*entries)))
+            .filter(~F.exists("_held", lambda v: v.isNull()))
+            .groupBy("_key", "_scope", "_held")
             .count()
             .filter(F.col("count") > 1)
-            .agg(F.count("*").cast("bigint").alias("violations"))
+            .agg(*[F.count_if(F.col("_key") == i).alias(f"_n{i}") for i in range(len(keys))])
         )
         parts.append(
-            dupes.select(F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_columns"), "violations")
+            _stack_counts(repeated, [(table, ",".join(key)) for key in keys], ["table_name", "key_columns"],
+                          [f"_n{i}" for i in range(len(keys))])
         )
     return _union(parts)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.current import current_cons_reports, current_province_reports
 from tally.plans.star import dim_constituency_from
+from tally.session import stored
 from tally.sources.tables import Feeds
 from tally.streaming.current_results import array_vote_sum
 
@@ -74,7 +75,8 @@ def score(metrics: DataFrame, threshold: float = 3.5, accuracy: int = 10000) ->
 
 def result_anomaly_flags_of(cons_results: DataFrame, constituency_info: DataFrame,
                             province_results: DataFrame, threshold: float = 3.5) -> DataFrame:
-    return score(constituency_metrics(cons_results, constituency_info, province_results), threshold)
+    # Medians, deviations and scores all start from the metrics, four narrow rows a constituency.
+    return score(stored(constituency_metrics(cons_results, constituency_info, province_results)), threshold)
 
 
 def result_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:

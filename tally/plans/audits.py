@@ -16,7 +16,8 @@ from tally.operators.sequence import max_of_strictly_earlier, previous_value
 from tally.operators.current import current_cons_reports, current_province_reports
 from tally.plans import silver
 from tally.plans.reports import v_scatter_competition_of
-from tally.plans.star import Star, dim_constituency_from
+from tally.plans.star import Star, dim_constituency_from, fact_vote_party_from
+from tally.session import stored
 from tally.sources.documents import DOCUMENT_SCHEMA, json_validity, parse_party_documents
 from tally.sources.tables import RAW_TABLES, Feeds
 
@@ -129,6 +130,24 @@ def latest_national_party_totals_of(stats_party_docs: DataFrame) -> DataFrame:
     )
 
 
+def national_list_reconciliation_of(stats_party_docs: DataFrame, cons_results: DataFrame) -> DataFrame:
+    """Per election and party: votes of the latest valid national document next to the sum
+    of current constituency list votes, and their difference."""
+    keys = ["election_id", "party_id"]
+    national = latest_national_party_totals_of(stats_party_docs).groupBy(*keys).agg(
+        F.sum("party_vote").alias("national_votes")
+    )
+    listed = fact_vote_party_from(cons_results).groupBy(*keys).agg(
+        F.sum("party_list_vote").cast("bigint").alias("constituency_votes")
+    )
+    return (
+        national.join(listed, keys, "full")
+        .filter(F.col("party_id").isNotNull())
+        .select(*keys, "national_votes", "constituency_votes",
+                (F.col("constituency_votes") - F.col("national_votes")).alias("difference"))
+    )
+
+
 def document_validity_counts(stats_party_docs: DataFrame) -> DataFrame:
     """Per election and feed: documents received, valid and invalid."""
     parsed = parse_party_documents(stats_party_docs)
@@ -301,7 +320,8 @@ def distinct_candidate_names_of(candidate_info: DataFrame, rsd: float = 0.01) ->
 
 
 def late_report_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return late_reports(Feeds(spark, folder).cons_results)
+    """Write late reports to a quarantine table of this run, and return that table."""
+    return stored(late_reports(Feeds(spark, folder).cons_results))
 
 
 def vote_regression_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +364,14 @@ def list_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_party_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return bad_party_ids(Feeds(spark, folder).cons_results)
+    """Write entries with an unusable party id to a quarantine table of this run, and
+    return that table."""
+    return stored(bad_party_ids(Feeds(spark, folder).cons_results))
+
+
+def national_list_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return national_list_reconciliation_of(f.stats_party_docs, f.cons_results)
 
 
 def duplicate_feed_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 from tally.plans.reports_sql import V_SCATTER_COMPETITION_SQL
-from tally.plans.star_sql import CURRENT_PROVINCE_SQL, DIM_CONSTITUENCY_ROWS_SQL, FACT_CTES, lenient_int_sql
+from tally.plans.star_sql import (
+    CURRENT_PROVINCE_SQL,
+    DIM_CONSTITUENCY_ROWS_SQL,
+    FACT_CTES,
+    FACT_VOTE_PARTY_SQL,
+    lenient_int_sql,
+)
 
 LATE_REPORT_QUARANTINE_SQL = """
 SELECT DISTINCT a.election_id, a.cons_id, a.reported_at, a.fetched_at,
@@ -193,3 +199,16 @@ SELECT election_id, feed, CAST(count(*) AS BIGINT) AS documents,
        CAST(count(*) FILTER (WHERE NOT json_valid(body)) AS BIGINT) AS invalid
 FROM stats_party_docs GROUP BY ALL
 """
+
+NATIONAL_LIST_RECONCILIATION_SQL = f"""
+WITH national AS (
+  SELECT election_id, party_id, CAST(sum(party_vote) AS BIGINT) AS national_votes
+  FROM ({LATEST_NATIONAL_PARTY_TOTALS_SQL}) WHERE party_id IS NOT NULL GROUP BY ALL
+),
+listed AS (
+  SELECT election_id, party_id, CAST(sum(party_list_vote) AS BIGINT) AS constituency_votes
+  FROM ({FACT_VOTE_PARTY_SQL}) GROUP BY ALL
+)
+SELECT election_id, party_id, national_votes, constituency_votes, constituency_votes - national_votes AS difference
+FROM national FULL JOIN listed USING (election_id, party_id)
+"""

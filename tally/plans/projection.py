@@ -27,6 +27,7 @@ from tally.functions import floor_hour, lenient_int
 from tally.operators.sequence import running_sum
 from tally.operators.current import current_cons_reports
 from tally.plans import silver
+from tally.session import stored
 from tally.sources.tables import Feeds
 
 FEATURES = ["share", "mean_share", "progress", "share_x_remaining", "mean_x_remaining"]
@@ -77,7 +78,8 @@ def training_data(cons_results: DataFrame, exclude_cons_ids=silver.LIST_PLACEHOL
     reports = cons_results.filter(~F.col("cons_id").isin(*exclude_cons_ids)).select(
         *REPORT_KEYS, "percent_count", "result_party"
     ).dropDuplicates(REPORT_KEYS)
-    shares = report_shares(reports)
+    # Labels, training rows and current reports all come from the shares.
+    shares = stored(report_shares(reports))
     current_keys = current_cons_reports(reports.select(*REPORT_KEYS, "percent_count")).select(
         "election_id", "cons_id", F.col("reported_at").alias("_final_at"), F.col("percent_count").alias("_final_pc")
     )

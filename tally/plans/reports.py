@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from tally.functions import abs_gap, int_divide, percent
 from tally.operators import seats as seat_ops
+from tally.operators.current import current_province_reports
 from tally.operators.ranking import first_n_per_group, top_rank_rows
+from tally.plans import silver
 from tally.plans.star import Star
+from tally.sources.tables import Feeds
 
 
 def _labels_party(star: Star, *cols: str) -> DataFrame:
@@ -142,6 +145,25 @@ def province_dominance_of(star: Star) -> DataFrame:
     )
 
 
+def province_party_current_of(province_results: DataFrame, province_info: DataFrame, party_info: DataFrame) -> DataFrame:
+    """Per election, province and party: list votes of the current province report, with
+    the labels that a province map shows."""
+    current = current_province_reports(
+        province_results.select("election_id", "prov_id", "reported_at", "result_party")
+    )
+    votes = (
+        silver.province_party_result(current)
+        .filter(F.col("party_id").isNotNull())
+        .groupBy("election_id", "prov_id", "party_id", "reported_at")
+        .agg(F.sum("party_list_vote").cast("bigint").alias("party_list_vote"))
+    )
+    provinces = province_info.select("prov_id", "province").distinct()
+    parties = party_info.select(F.col("id").alias("party_id"), "name", "color").distinct()
+    return votes.join(provinces, "prov_id", "left").join(parties, "party_id", "left").select(
+        "election_id", "prov_id", "party_id", "province", "name", "color", "reported_at", "party_list_vote"
+    )
+
+
 # Dashboard views ----------------------------------------------------------------------
 
 
@@ -357,3 +379,8 @@ def v_map_winner_constituency(spark: SparkSession, folder: str) -> DataFrame:
 
 def v_map_winner_party(spark: SparkSession, folder: str) -> DataFrame:
     return v_map_winner_party_of(Star.from_folder(spark, folder))
+
+
+def province_party_current(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return province_party_current_of(f.province_results, f.province_info, f.party_info)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tally.plans.star_sql import DIM_CONSTITUENCY_ROWS_SQL, FACT_CTES
+from tally.plans.star_sql import DIM_CONSTITUENCY_ROWS_SQL, FACT_CTES, lenient_int_sql
 
 LIST_SEATS_CTES = """,
 pv AS (SELECT election_id, party_id, CAST(sum(party_list_vote) AS BIGINT) AS v FROM fvp GROUP BY ALL),
@@ -170,3 +170,21 @@ SELECT r.election_id, r.prov_id, r.party_id, pr.province, pa.name, pa.color, r.p
 LEFT JOIN province_info pr ON pr.prov_id = r.prov_id LEFT JOIN party_info pa ON pa.id = r.party_id
 WHERE r.rk = 1
 """
+
+PROVINCE_PARTY_CURRENT_SQL = f"""
+WITH cur AS (
+  SELECT DISTINCT ON (election_id, prov_id) election_id, prov_id, reported_at, result_party
+  FROM province_results ORDER BY election_id, prov_id, reported_at DESC NULLS LAST
+),
+votes AS (
+  SELECT election_id, prov_id, reported_at, {lenient_int_sql('r.party_id')} AS party_id,
+         CAST(sum(r.party_list_vote) AS BIGINT) AS party_list_vote
+  FROM (SELECT election_id, prov_id, reported_at, unnest(result_party) AS r FROM cur) GROUP BY ALL
+)
+SELECT election_id, prov_id, party_id,
+       (SELECT min(province) FROM province_info i WHERE i.prov_id = votes.prov_id) AS province,
+       (SELECT min(name) FROM party_info i WHERE i.id = votes.party_id) AS name,
+       (SELECT min(color) FROM party_info i WHERE i.id = votes.party_id) AS color,
+       reported_at, party_list_vote
+FROM votes WHERE party_id IS NOT NULL
+"""

@@ -51,3 +51,28 @@ SELECT election_id, as_of, party_id,
        CAST(coalesce(cs.constituency_seats, 0) + coalesce(ls.list_seats, 0) AS BIGINT) AS total_seats
 FROM cs FULL OUTER JOIN ls USING (election_id, as_of, party_id)
 """
+
+TURNOUT_BY_HOUR_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (election_id, cons_id, reported_at) * FROM cons_results WHERE reported_at IS NOT NULL),
+b AS (
+  SELECT election_id, date_trunc('hour', min(reported_at) + INTERVAL 3599999999 MICROSECOND) AS f,
+         date_trunc('hour', max(reported_at) + INTERVAL 3599999999 MICROSECOND) AS l
+  FROM r GROUP BY ALL
+),
+h AS (SELECT election_id, unnest(generate_series(f, l, INTERVAL 1 HOUR)) AS as_of FROM b),
+v AS (
+  SELECT election_id, cons_id, max({lenient_int_sql('registered_vote')}) AS voters
+  FROM constituency_info WHERE cons_id <> 'BKK_0' GROUP BY ALL HAVING voters IS NOT NULL
+),
+g AS (SELECT h.election_id, h.as_of, v.cons_id, v.voters FROM h JOIN v USING (election_id)),
+cur AS (
+  SELECT g.*, (SELECT sum(c.mp_app_vote) FROM (SELECT unnest(r.candidates) AS c)) AS ballots
+  FROM g ASOF JOIN r ON g.election_id = r.election_id AND g.cons_id = r.cons_id AND g.as_of >= r.reported_at
+),
+t AS (
+  SELECT h.election_id, h.as_of, count(cur.cons_id) AS constituencies,
+         CAST(coalesce(sum(ballots), 0) AS BIGINT) AS ballots, CAST(coalesce(sum(voters), 0) AS BIGINT) AS registered
+  FROM h LEFT JOIN cur USING (election_id, as_of) GROUP BY ALL
+)
+SELECT *, CASE WHEN registered <> 0 THEN ballots * 100.0::DOUBLE / registered END AS turnout_percent FROM t
+"""

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,3 +56,14 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint root for one job's own output; callers pass a
     name unique to the run."""
     return os.path.join(checkpoint_root(spark), name)
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """`frame`, written once as Parquet under the checkpoint root and read from there.
+
+    What follows starts from the files: nothing before is computed again, also not when
+    an executor is lost, and Spark knows the table's size.
+    """
+    path = scratch_folder(frame.sparkSession, f"table-{uuid.uuid4().hex}")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from tally.plans import analysis, audits, reports, star, timeline
+from tally.plans import analysis, audits, pipeline, reports, star, timeline
+from tally.sources.tables import Feeds
 
 
 def plan_of(df) -> str:
@@ -17,6 +18,14 @@ def plan_of(df) -> str:
     return buf.getvalue()
 
 
+def late_reports(spark, folder):
+    return audits.late_reports(Feeds(spark, folder).cons_results)
+
+
+def bad_party_ids(spark, folder):
+    return audits.bad_party_ids(Feeds(spark, folder).cons_results)
+
+
 JOBS = [
     star.fact_vote_party, star.fact_vote_constituency, star.dim_province, star.dim_constituency,
     reports.list_ballot_wins, reports.province_margin, reports.votes_per_seat, reports.lowest_winning_votes,
@@ -25,8 +34,9 @@ JOBS = [
     reports.v_heatmap_province_party, reports.v_scatter_competition, reports.v_map_winner_constituency,
     reports.v_map_winner_party, analysis.party_scorecard, analysis.elected_list_members, analysis.close_races,
     analysis.candidate_leaderboard, analysis.ticket_splitting_index, analysis.highest_averages_allocation,
-    audits.late_report_quarantine, audits.vote_regression_audit, audits.lead_changes,
-    audits.stored_rank_check, audits.bad_party_id_quarantine, timeline.seat_projection_by_hour,
+    audits.vote_regression_audit, audits.lead_changes, audits.stored_rank_check,
+    audits.national_list_reconciliation, timeline.seat_projection_by_hour, timeline.turnout_by_hour,
+    reports.province_party_current, late_reports, bad_party_ids,
 ]
 
 
@@ -56,3 +66,10 @@ def test_labels_are_joined_after_aggregation(spark, folder):
     # The party dimension is read for its label columns only.
     assert any("party_info" in line for line in plan.splitlines() if "Location" in line)
     assert any("ReadSchema: struct<id:int,name:string,color:string>" in line for line in plan.splitlines())
+
+
+def test_unique_keys_of_a_table_are_checked_in_one_read(spark, folder):
+    plan = plan_of(pipeline.check_unique(spark, folder))
+    final = plan[: plan.index("\n\n\n")]
+    # Eight tables, of which the province dimension is made of two.
+    assert final.count("Scan parquet") == 9

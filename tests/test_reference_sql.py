@@ -45,6 +45,7 @@ CASES = {
     "v_scatter_competition": (reports.v_scatter_competition, reports_sql.V_SCATTER_COMPETITION_SQL),
     "v_map_winner_constituency": (reports.v_map_winner_constituency, reports_sql.V_MAP_WINNER_CONSTITUENCY_SQL),
     "v_map_winner_party": (reports.v_map_winner_party, reports_sql.V_MAP_WINNER_PARTY_SQL),
+    "province_party_current": (reports.province_party_current, reports_sql.PROVINCE_PARTY_CURRENT_SQL),
 }
 
 DATASETS = ["sf0.001", "odd", "sf0.01"]
@@ -99,6 +100,7 @@ AUDIT_CASES = {
     "list_number_gaps": (audits.list_number_gaps, audits_sql.LIST_NUMBER_GAPS_SQL),
     "bad_party_id_quarantine": (audits.bad_party_id_quarantine, audits_sql.BAD_PARTY_ID_QUARANTINE_SQL),
     "duplicate_feed_rows": (audits.duplicate_feed_rows, audits_sql.DUPLICATE_FEED_ROWS_SQL),
+    "national_list_reconciliation": (audits.national_list_reconciliation, audits_sql.NATIONAL_LIST_RECONCILIATION_SQL),
 }
 
 
@@ -131,6 +133,11 @@ def test_seat_projection_matches_reference_sql(spark, dataset):
     folder, con = dataset
     assert_same_rows(timeline.seat_projection_by_hour(spark, folder), con, timeline_sql.SEAT_PROJECTION_BY_HOUR_SQL)
 
+
+def test_turnout_by_hour_matches_reference_sql(spark, dataset):
+    folder, con = dataset
+    assert_same_rows(timeline.turnout_by_hour(spark, folder), con, timeline_sql.TURNOUT_BY_HOUR_SQL)
+
 DOCUMENT_CASES = {
     "silver_party_vote_summary": (silver.silver_party_vote_summary, silver_sql.SILVER_PARTY_VOTE_SUMMARY_SQL),
     "silver_candidate_votes_detail": (silver.silver_candidate_votes_detail, silver_sql.SILVER_CANDIDATE_VOTES_DETAIL_SQL),
