@@ -9,12 +9,14 @@ several times over:
    only that share is counted and shuffled. A text whose prefix holds tokens that no
    other text has can be dropped at once. Texts that share a prefix token fall into one
    candidate group; groups are found with one edge per text and token, never with pairs.
+   A group too large for one task is drawn anew with all tokens counted, rarest first
+   within such groups, which parts texts that only share passages.
 2. *Other orders, within a group.* Texts of a group are compared only if they also share
    a prefix token in each of two further orders and their sizes allow a link.
 3. *Verification* counts the common shingles. Texts that are already joined by other
    links need no further comparison, so a group yields fewer links than texts.
 
-A group too large for one task is split into blocks, and every pair of blocks becomes a
+A group that is still too large is split into blocks, and every pair of blocks becomes a
 task. Nothing is capped or sampled: no link between different texts is lost.
 """
 
@@ -34,6 +36,8 @@ from tally.session import stored
 from tally.llm.words import mix, shingle_set, split_words
 from tally.sources.tables import read_table
 
+PROFILE = "doc_id long, text_key binary, n_shingles long, behind int, tokens array<long>"
+
 #: Shingles that one comparing task takes at most; its memory is about 60 bytes a shingle.
 TASK_SHINGLES = 2_000_000
 
@@ -64,14 +68,21 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return similar_groups(read_table(spark, folder, "documents"), words=3, percent=90)
 
 
-def _profiles(words: int, percent: int):
+def _profiles(words: int, percent: int, all_tokens: bool = False):
+    """Reduces texts to a key, a size and the tokens that their prefix is chosen from."""
+
+    def choose(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+        if all_tokens or not len(shingles):
+            return shingles, len(shingles) - min(len(shingles), prefix_length(len(shingles), percent))
+        return leading_tokens(shingles, percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sizes, spare, tokens = [], [], [], []
             for text in batch.column("text").to_pylist():
                 parts = split_words(text)
                 shingles = shingle_set(parts, words)
-                lead, behind = leading_tokens(shingles, percent) if len(shingles) else (shingles, 0)
+                lead, behind = choose(shingles)
                 keys.append(xxhash.xxh3_128_digest(b" ".join(parts)))
                 sizes.append(len(shingles))
                 spare.append(behind)
@@ -103,12 +114,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     missing component. Rows that repeat an id count as one document where links are
     followed. An empty table gives an empty result.
     """
-    profiles = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-            _profiles(words, percent),
-            "doc_id long, text_key binary, n_shingles long, behind int, tokens array<long>",
-        )
-    )
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    profiles = stored(docs.mapInArrow(_profiles(words, percent), PROFILE))
     firsts = stored(
         profiles.where("doc_id is not null and n_shingles > 0")
         .groupBy("text_key", "n_shingles")
@@ -117,9 +124,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     groups = stored(
         firsts.withColumn("node", F.xxhash64("text_key"))
         .join(candidate_groups(profiles), "node")
-        .select(F.col("first_id").alias("doc_id"), "n_shingles", "candidates")
+        .select(F.col("first_id").alias("doc_id"), "node", "n_shingles", "candidates")
     )
-    links = linked_texts(docs, groups, words, percent)
+    links = linked_texts(docs, tighter_groups(docs, groups, words, percent), words, percent)
     roots = component_roots(
         links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
     )
@@ -147,21 +154,31 @@ def candidate_groups(profiles: DataFrame) -> DataFrame:
     """`(node, candidates)` for texts that share a prefix token, rarest first, directly or
     through others; texts that share none are left out. A node is the hash of a text's
     key, so copies are one node."""
-    tokens = profiles.where("doc_id is not null").select(
-        F.xxhash64("text_key").alias("node"), "behind", F.explode("tokens").alias("token")
-    )
-    shared = (
+    named = profiles.where("doc_id is not null").withColumn("node", F.xxhash64("text_key"))
+    tokens = named.select("node", F.explode("tokens").alias("token"))
+    shared = stored(
         tokens.groupBy("token")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("node").alias("low"), F.max("node").alias("high"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("node").alias("low"),
+            F.max("node").alias("high"),
+            F.bit_xor("node").alias("bits"),
+        )
         .where("low < high")
-        .select("token", "rows")
     )
+    # Most shared tokens are in two or three rows, which these columns name already. Only
+    # for the others are the texts looked up, by a table small enough to broadcast for long.
+    few = shared.where("rows <= 3").select(
+        F.explode(F.expr("if(rows = 2, array(low, high), array(low, high, low ^ high ^ bits))")).alias("node"), "token", "rows"
+    )
+    frequent = stored(shared.where("rows > 3").select("token", "rows"))
+    found = few.unionByName(tokens.join(frequent, "token"))
     # Of the tokens that others have too, the most frequent lie behind the prefix.
     frequent_first = F.sort_array(F.collect_set(F.struct("rows", "token")), asc=False)
     prefixes = stored(
-        tokens.join(shared, "token")
-        .groupBy("node", "behind")
+        found.groupBy("node")
         .agg(frequent_first.alias("found"))
+        .join(named.select("node", "behind").distinct(), "node")
         .where(F.size("found") > F.col("behind"))
         .select("node", F.explode(F.slice("found", F.col("behind") + 1, F.size("found"))).alias("found"))
         .select("node", "found.token")
@@ -171,6 +188,25 @@ def candidate_groups(profiles: DataFrame) -> DataFrame:
     return roots.select("node", F.col("root").alias("candidates"))
 
 
+def tighter_groups(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """`groups`, those too large for one task parted by a second order of all their tokens.
+
+    Texts stay together if both orders put them into one group. The cost grows with the
+    tokens of the large groups, and not, as comparing blocks of texts does, with the square.
+    """
+    sizes = groups.groupBy("candidates").agg(F.sum("n_shingles").alias("total"))
+    large = stored(sizes.where(F.col("total") > TASK_SHINGLES // 2).select("candidates"))
+    if large.isEmpty():
+        return groups
+    members = stored(groups.join(large, "candidates"))
+    texts = likely_members(docs, members).join(members.select("doc_id"), "doc_id", "left_semi")
+    parted = candidate_groups(stored(texts.mapInArrow(_profiles(words, percent, all_tokens=True), PROFILE)))
+    again = members.join(parted.withColumnRenamed("candidates", "parted"), "node").select(
+        "doc_id", "node", "n_shingles", F.xxhash64("candidates", "parted").alias("candidates")
+    )
+    return stored(groups.join(large, "candidates", "left_anti").unionByName(again))
+
+
 def linked_texts(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """`(a, b)`: links that hold each group's similar texts together."""
     sizes = groups.groupBy("candidates").agg(F.sum("n_shingles").alias("total"))
@@ -194,9 +230,8 @@ def linked_texts(docs: DataFrame, groups: DataFrame, words: int, percent: int) -
             F.greatest("own", "other").alias("high"),
         )
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return (
-        placed.join(likely_members(texts, groups), "doc_id")
+        placed.join(likely_members(docs, groups), "doc_id")
         .groupBy("task", F.col("blocks") == 1, "low", "high")
         .applyInPandas(_compare(words, percent), "a long, b long")
     )
