@@ -167,7 +167,7 @@ def candidate_groups(profiles: DataFrame) -> DataFrame:
         .where("low < high")
     )
     # Most shared tokens are in two or three rows, which these columns name already. Only
-    # for the others are the texts looked up, by a table small enough to broadcast for long.
+    # for the others are the texts looked up, without a shuffle while that table is small.
     few = shared.where("rows <= 3").select(
         F.explode(F.expr("if(rows = 2, array(low, high), array(low, high, low ^ high ^ bits))")).alias("node"), "token", "rows"
     )
