@@ -1,4 +1,9 @@
-"""Texts of common short licenses and usual notices of longer ones, by SPDX identifier."""
+"""Texts of common licenses and their usual notices, by SPDX identifier.
+
+Short texts stand here, long ones in `licenses_full`, in a file named after the identifier.
+"""
+
+from importlib.resources import files
 
 _WARRANTY = (
     'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS '
@@ -103,3 +108,17 @@ KNOWN_TEXTS: dict[str, list[str]] = {
         "SPDX-License-Identifier: CC-BY-4.0",
     ],
 }
+
+
+def _forms(text: str) -> list[str]:
+    """A license as published, and without the advice on how to apply it."""
+    terms, end, advice = text.partition("END OF TERMS AND CONDITIONS")
+    return [text, terms, terms + end] if end else [text, text.partition("ADDENDUM: How to use")[0]]
+
+
+for _file in sorted(files(__package__).joinpath("licenses_full").iterdir(), key=lambda f: f.name):
+    _name = _file.name.removesuffix(".txt")
+    _suffixes = ("", "-only", "-or-later") if "GPL" in _name or "GFDL" in _name else ("",)
+    KNOWN_TEXTS.setdefault(_name, []).extend(
+        [*_forms(_file.read_text("utf-8")), *(f"SPDX-License-Identifier: {_name}{s}" for s in _suffixes)]
+    )

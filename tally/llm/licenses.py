@@ -34,13 +34,25 @@ SPELLINGS = {
 #: One of these stands in every license text, known ones included; nothing else is digested.
 ANCHORS = ("licen", "permission", "redistribution")
 
+#: Lines that name a copyright holder. A line of the terms can begin with the same words,
+#: depending on where it was wrapped, and is told by the words that follow.
+COPYRIGHT_LINE = (
+    r"(?m)^\W*(?:copyright\b(?!\W*(?:holders?|notices?|and|laws?|owner|ownership|line|disclaimer|interests?|resulting|on|"
+    r"permission|licenses?|also|like|those|treaty|are|if|or|of|doctrines|patent|statement|the (?:software|library|program)|"
+    r"c\W+(?:year|19yy|19xx))\b)|\(c\)(?!\W*(?:the|under|you|representations|year|19yy|19xx)\b)|©).*$"
+)
+
+#: Where the Free Software Foundation was or is, in canonical form; its licenses differ in it.
+FOUNDATION_ADDRESS = r"\b(?:(?:675 mass ave|59 temple place|51 franklin st)[a-z0-9 ]{0,60}? usa|http fsf org)\b ?"
+
 
 def canonical(text: Column) -> Column:
     """The canonical form of a text: its lower-case letters and digits, single-spaced."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b|\(c\)|©).*$|all rights reserved\.?", " ")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE + r"|all\s+rights\s+reserved\.?", " ")
+    text = F.regexp_replace(text, r"\s+", " ")
     for variant, spelling in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), FOUNDATION_ADDRESS, ""))
 
 
 def text_digest(text: Column) -> Column:
@@ -48,10 +60,14 @@ def text_digest(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, texts: dict[str, list[str]] = KNOWN_TEXTS) -> DataFrame:
-    """`(license_id, digest)` of known texts, each in the same canonical form."""
-    rows = [F.struct(F.lit(name).alias("license_id"), F.lit(t).alias("known")) for name, all_ in texts.items() for t in all_]
-    known = spark.range(1).select(F.inline(F.array(*rows)))
-    return known.select("license_id", text_digest(F.col("known")).alias("digest")).distinct()
+    """`(license_id, digest)` of known texts, each in the same canonical form.
+
+    Digests are computed at once, so that plans do not carry the texts."""
+    rows = [(name, t) for name, all_ in texts.items() for t in all_]
+    known = spark.createDataFrame(rows, "license_id string, known string")
+    found = known.select("license_id", text_digest(F.col("known"))).distinct().collect()
+    pairs = [F.struct(F.lit(name).alias("license_id"), F.lit(digest).alias("digest")) for name, digest in sorted(found)]
+    return spark.range(1).select(F.inline(F.array(*pairs)))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

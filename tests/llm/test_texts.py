@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -207,6 +208,19 @@ def test_licenses_in_variant_forms(spark):
     assert "Python" not in found._jdf.queryExecution().toString()
 
 
+def test_long_licenses_as_whole_texts(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "GFDL-1.3"]
+    full = {n: next(t for t in licenses.KNOWN_TEXTS[n] if len(t) > 5000) for n in names}
+    # Paragraphs wrapped anew, but for those that name a copyright holder.
+    wrap = lambda p: p if re.search(r"(?im)^\W*copyright \W", p) else textwrap.fill(p, 61)
+    rows = [(n, "\n\n".join(map(wrap, re.split(r"\n\s*\n", t)))) for n, t in full.items()]
+    moved = full["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")
+    rows += [("GPL-2.0", moved), ("Apache-2.0", full["Apache-2.0"].partition("   APPENDIX")[0])]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = licenses.find_licenses(docs, licenses.known_digests(spark)).where("line = 0")
+    assert sorted((r.doc_id, r.license_id) for r in found.collect()) == sorted((n, n) for n, _ in rows)
+
+
 def test_known_licenses_have_an_anchor():
     assert all(any(a in t.lower() for a in licenses.ANCHORS) for texts in licenses.KNOWN_TEXTS.values() for t in texts)
 
