@@ -22,7 +22,8 @@ from tally.sources.tables import read_table
 PROJECTIONS = 64
 #: The share of the arrays in which a query must meet a vector before it is verified.
 THRESHOLD = 0.5
-#: Vectors a query verifies in a shard before its windows stop growing: a number and a share.
+#: Different vectors a query verifies in a shard before its windows stop growing: a number and a
+#: share of its rows.
 #: In 64 dimensions, with neighbours not much nearer than the rest, this finds 95 % of them.
 VERIFIED, VERIFIED_SHARE = 500, 0.15
 #: Half the first window, in units of the vectors' length, and how it grows.
@@ -69,6 +70,29 @@ class CollisionIndex:
                 reach *= GROWTH
 
 
+class DistinctVectors:
+    """Vectors without their repeats, and the ids of each in ascending order."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        # Adding zero turns -0.0 into 0.0, so equal vectors have equal bytes.
+        rows = np.ascontiguousarray(vectors + 0.0)
+        _, first, group = np.unique(rows.view(f"V{rows.strides[0]}").ravel(), return_index=True, return_inverse=True)
+        self.vectors = rows[first]
+        order = np.lexsort((ids, group))
+        self.ids, self.starts = ids[order], np.searchsorted(group[order], np.arange(len(first) + 1))
+
+    def best(self, near: np.ndarray, point: np.ndarray, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the `k` best rows among the vectors at `near`, without the query's own."""
+        scores = self.vectors[near] @ point
+        # Each vector but the query's own gives a row at least, so one more than `k` are enough.
+        top = np.lexsort((self.ids[self.starts[near]], -scores))[: k + 1]
+        owners = [self.ids[self.starts[v] : self.starts[v + 1]] for v in near[top]]
+        owners = [own[own != query][:k] for own in owners]
+        ids, scores = np.concatenate(owners), np.repeat(scores[top], [len(own) for own in owners])
+        order = np.lexsort((ids, -scores))[:k]
+        return ids[order], scores[order]
+
+
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: the `k` vectors found nearest to each query.
 
@@ -99,15 +123,13 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     def search(asked: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(shard):
-            ids = shard["vec_id"].to_numpy()
-            index = CollisionIndex(np.stack(shard["embedding"].to_numpy()).astype(np.float64), length)
+            distinct = DistinctVectors(shard["vec_id"].to_numpy(), np.stack(shard["embedding"].to_numpy()).astype(np.float64))
+            index = CollisionIndex(distinct.vectors, length)
             points = np.stack(asked["embedding"].to_numpy()).astype(np.float64)
-            wanted = k + 1 + VERIFIED + int(VERIFIED_SHARE * len(ids))
+            wanted = k + 1 + VERIFIED + int(VERIFIED_SHARE * len(shard))
             for query, point, near in zip(asked["vec_id"], points, index.candidates(points, wanted)):
-                near = near[ids[near] != query]
-                scores = index.vectors[near] @ point
-                best = np.lexsort((ids[near], -scores))[:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near[best]], "score": scores[best]}))
+                ids, scores = distinct.best(near, point, query, k)
+                found.append(pd.DataFrame({"query_id": query, "vec_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     keys = ["width", "shard", "block"]

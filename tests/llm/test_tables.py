@@ -102,3 +102,24 @@ def test_neighbors_recall_ties_and_odd_vectors(spark):
         assert np.allclose(own["score"], scores[own["vec_id"]])
     assert hits / (30 * 20) > 0.9
     assert neighbors.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_neighbors_beside_many_copies(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((3000, 64))
+    vectors *= rng.uniform(0.5, 2, (3000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[0] *= 2 / np.linalg.norm(vectors[0])
+    vectors[rng.permutation(3000)[:1000]] = vectors[0]
+    # Queries that meet the copies early but have 20 nearer vectors.
+    near = vectors @ vectors[0] / np.linalg.norm(vectors, axis=1)
+    asked = [q for q in np.argsort(-near) if (vectors @ vectors[q] > vectors[0] @ vectors[q] + 1e-9).sum() > 20][:60]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbors.nearest(table.where(F.col("vec_id").isin([int(q) for q in asked])), table, k=20).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(own["vec_id"]))
+    assert hits / (60 * 20) > 0.9
+    copies = neighbors.nearest(table.where("vec_id = 0"), table, k=20).orderBy("rank").toPandas()
+    assert list(copies["vec_id"]) == np.flatnonzero((vectors == vectors[0]).all(axis=1))[1:21].tolist()
