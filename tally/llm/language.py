@@ -39,11 +39,17 @@ def _letters() -> np.ndarray:
     return np.array([ord(c.lower()[0]) if (c := chr(k)).isalpha() else 32 for k in range(0x110000)], np.uint32)
 
 
+#: First and last code points of scripts with so many characters that runs of four seldom
+#: repeat: kana with Chinese characters, Yi, Hangul syllables, Tangut and rarer characters.
+_LARGE_SCRIPTS = ((0x3040, 0x30FF), (0x3400, 0xA4CF), (0xAC00, 0xD7A3), (0xF900, 0xFAFF), (0x17000, 0x18DFF), (0x1B000, 0x1B2FF), (0x20000, 0x3FFFF))
+
+
 def ngrams(text: str) -> np.ndarray:
-    """A number for every run of four letters or gaps of a text, in order.
+    """A number for every run of four letters or gaps of a text.
 
     Other characters are gaps, runs of gaps are one, and a text begins and ends with a
-    gap. A text without letters has none.
+    gap. A text without letters has none. Characters of large scripts count alone and with
+    the next one, in place of the runs of four that they are in.
     """
     codes = _letters()[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")]
     gap = codes == 32
@@ -54,7 +60,12 @@ def ngrams(text: str) -> np.ndarray:
     out = codes[: len(codes) - _N + 1].copy()
     for k in range(1, _N):
         out = out << np.uint64(16) ^ codes[k : len(codes) - _N + 1 + k]
-    return out
+    if codes.max() < _LARGE_SCRIPTS[0][0]:
+        return out
+    large = np.logical_or.reduce([(codes >= low) & (codes <= high) for low, high in _LARGE_SCRIPTS])
+    small = ~np.logical_or.reduce([large[k : len(codes) - _N + 1 + k] for k in range(_N)])
+    at = np.flatnonzero(large)
+    return np.concatenate((out[small], codes[at], codes[at] << np.uint64(24) ^ codes[at + 1]))
 
 
 def _slots(grams: np.ndarray) -> list[np.ndarray]:

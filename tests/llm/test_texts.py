@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tally.llm import chat, language, licenses, pii, prefix_bpe, simhash, wavelet
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -186,6 +187,23 @@ def test_languages_of_held_out_documents(spark, root):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
 
 
+@pytest.mark.parametrize("first, characters", [(0x4E00, 4000), (0xAC00, 2000)])
+def test_languages_without_spaces_keep_their_texts(spark, first, characters):
+    # Made-up texts: words of one to three characters, common and rare ones, without spaces.
+    rng = np.random.default_rng(8)
+    letters = lambda n: "".join(chr(first + int(c)) for c in (rng.zipf(1.2, n) * 37) % characters)
+    words = [letters(rng.integers(1, 4)) for _ in range(20_000)]
+    chance = 1 / np.arange(10, 20_010)
+    drawn = rng.choice(len(words), (900, 12, 12), p=chance / chance.sum())
+    texts = ["。".join("".join(words[w] for w in part) for part in text) for text in drawn]
+    rows = [(k, text, "zz", "s", 0) for k, text in enumerate(texts)] + [(k, f"plain words number {k}", "en", "s", 0) for k in range(900, 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.count() == len(rows)
+    filters = language.learn_languages(docs)
+    assert language.identify(docs, filters).where("lang != lang_pred").isEmpty()
+
+
 def test_language_of_odd_texts(spark, odd_docs):
     filters = language.LanguageFilters.learn({"a": ["word word"], "b": ["mot mots"]})
     found = {r.text: (r.lang_pred, r.score) for r in language.identify(odd_docs, filters).collect()}
