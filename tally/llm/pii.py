@@ -77,6 +77,9 @@ _SEED = re.compile(r"[0-9]+|@|[(\[]at[)\]]")
 _TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 _ADDRESS_SIGN = re.compile(r"\s?(?:@|[(\[]at[)\]])\s?")
 _DOT = re.compile(r"\s?[(\[](?:dot|\.)[)\]]\s?")
+_OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+#: IP addresses with disguised dots, which can have few digits.
+_OCTETS = re.compile(rf"(?<![0-9]){_OCTET}(?:(?:\.|{_DOT.pattern}){_OCTET}){{3}}(?![0-9])")
 #: Characters between two seeds of one stretch, and around a stretch, at most.
 _GAP, _REACH = 12, 40
 
@@ -105,7 +108,11 @@ def regions(text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[int, in
     first = last = 0
     for start, end in [*seeds, (len(text) + _GAP + 1, 0)]:
         if last and (start - last > _GAP or _within(covered, last, start)):
-            if sum(map(len, _NUMBER.findall(text, first, last))) >= 7 or _ADDRESS_SIGN.search(text, first, last):
+            if (
+                sum(map(len, _NUMBER.findall(text, first, last))) >= 7
+                or _ADDRESS_SIGN.search(text, first, last)
+                or _OCTETS.search(text, first, last)
+            ):
                 yield max(0, first - _REACH), min(len(text), last + _REACH)
             last = 0
         first, last = first if last else start, end
@@ -119,6 +126,7 @@ def candidates(text: str, start: int, end: int, covered: list[tuple[int, int]])
     digits = np.cumsum([0] + [b - a if text[a].isdigit() else 0 for a, b in tokens]).tolist()
     blocked = [bool(_within(covered, a, b)) for a, b in tokens]
     signs = np.cumsum([0] + [text[a] == "@" or text[a:b] == "at" for a, b in tokens]).tolist()
+    octets = {m.span() for m in _OCTETS.finditer(text, start, end)}
     found = []
     for i, (a, _) in enumerate(tokens):
         if not (text[a].isalnum() or text[a] in "+("):
@@ -126,7 +134,7 @@ def candidates(text: str, start: int, end: int, covered: list[tuple[int, int]])
         for j in range(i, min(i + MAX_TOKENS, len(tokens))):
             if blocked[j] or text[tokens[j][0]] == "\n":
                 break
-            number = 7 <= digits[j + 1] - digits[i] <= 20
+            number = 7 <= digits[j + 1] - digits[i] <= 20 or (a, tokens[j][1]) in octets
             if text[tokens[j][1] - 1].isalnum() and (number or signs[j + 1] > signs[i]):
                 found.append((i, j + 1, features(text, a, tokens[j][1])))
     return borders, found

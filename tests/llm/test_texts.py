@@ -125,6 +125,8 @@ def test_patterns_equal_plain_regular_expressions():
         ("call (555) 123-4567 now", ["(555) 123-4567"]),
         ("pay 4465758382889437 4465758382889437 x", ["4465758382889437"] * 2),
         ("mail joe (at) site (dot) org ok", ["joe (at) site (dot) org"]),
+        ("from 10[.]0[.]0[.]1 to 8 (dot) 8 (dot) 8 (dot) 8 ok", ["10[.]0[.]0[.]1", "8 (dot) 8 (dot) 8 (dot) 8"]),
+        ("see 1[.]2 and 3 of 4", []),
         ("on 2024-01-31 it cost 1,234,567.00", []),
         ('key "1eb9c654e721b4f812088970e66a6345cee33dd6"', []),
     ],
