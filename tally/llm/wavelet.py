@@ -14,7 +14,6 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.llm.chunks import ChunkEncoder
+from tally.llm.pieces import text_encoder
 from tally.session import scratch_folder
 from tally.sources.tables import read_table
 
@@ -170,36 +169,22 @@ def open_shard(data) -> tuple[list[int | None], np.ndarray, WaveletMatrix]:
     return names, ends, WaveletMatrix(length, zeros, planes, counts)
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[ChunkEncoder, int]:
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    fs, inner = pafs.FileSystem.from_uri(path)
-    with fs.open_input_stream(inner) as file:
-        tokenizer = Tokenizer.from_str(file.read().decode())
-    tokenizer.encode_special_tokens = True
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    return ChunkEncoder(encode), (tokenizer.get_vocab_size() - 1).bit_length()
-
-
 def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Encodes `docs (doc_id, text)` into shard files under `folder`, in order of `doc_id`.
 
     Returns the shards in order: `(part, piece, path, n_tokens, start)`, `start` counting
     the tokens of all shards before. The list is kept under `folder` as `shards`. Every
     document ends with `end_id`; a missing or empty text is that id alone. Missing ids
-    come first; rows that repeat an id stay separate, in the order of their texts.
+    come first; rows that repeat an id stay separate, in the order of their texts. Other columns
+    are left out. A document with more tokens than `shard_tokens` has a file of its own.
 
     A task that runs twice writes files of different names, and only those of the attempt
     that Spark commits are listed.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, bits = _tokenizer(tokenizer_path)
+        encode = text_encoder(tokenizer_path)
+        bits, end = (encode.size - 1).bit_length(), np.uint32(end_id).tobytes()
         fs, root = pafs.FileSystem.from_uri(folder)
         task, piece, waiting, doc_ids, ids = TaskContext.get(), 0, 0, [], []
         fs.create_dir(f"{root}/tokens", recursive=True)
@@ -215,12 +200,13 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
             for first in range(0, batch.num_rows, 1500):
                 rows = batch.slice(first, 1500)
                 for doc, found in zip(rows.column("doc_id").to_pylist(), encode(rows.column("text").to_pylist())):
-                    if ids and waiting + len(found) + 1 > shard_tokens:
+                    found = np.frombuffer(found + end, "<u4")
+                    if ids and waiting + len(found) > shard_tokens:
                         yield flush()
                         piece, waiting, doc_ids, ids = piece + 1, 0, [], []
                     doc_ids.append(doc)
-                    ids.append(np.append(found, np.uint32(end_id)))
-                    waiting += len(found) + 1
+                    ids.append(found)
+                    waiting += len(found)
         if ids:
             yield flush()
 
