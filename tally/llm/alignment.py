@@ -77,33 +77,37 @@ def align_ends(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int], list
     of overlapping tokens within the groups of more than two tokens.
     """
     ends_a, ends_b, bytes_a, bytes_b = a.tolist(), b.tolist(), a.tobytes(), b.tobytes()
-    width, i, j = a.itemsize, 0, 0
+    width, i, j, last = a.itemsize, 0, 0, len(ends_a)
     to_a, to_b, links_a, links_b = [], [], [], []
-    while i < len(ends_a):
-        if ends_a[i] == ends_b[j]:
-            at_a, at_b, step = i * width, j * width, width
-            most = min(len(bytes_a) - at_a, len(bytes_b) - at_b)
-            same = 0
-            while same + step <= most and bytes_a[at_a + same : at_a + same + step] == bytes_b[at_b + same : at_b + same + step]:
-                same += step
-                step *= 2
+    while i < last:
+        end_a, end_b = ends_a[i], ends_b[j]
+        if end_a == end_b:
+            # Blocks of doubling length, then of halving length, at the current shift. Where
+            # both arrays end, blocks are cut alike and the length is cut to what is left.
+            at_a, at_b, step = (i + 1) * width, (j + 1) * width, width
+            while at_a < len(bytes_a) and bytes_a[at_a : at_a + step] == bytes_b[at_b : at_b + step]:
+                at_a, at_b, step = at_a + step, at_b + step, step * 2
             while step > width:
                 step //= 2
-                if same + step <= most and bytes_a[at_a + same : at_a + same + step] == bytes_b[at_b + same : at_b + same + step]:
-                    same += step
-            length = same // width
+                if bytes_a[at_a : at_a + step] == bytes_b[at_b : at_b + step]:
+                    at_a, at_b = at_a + step, at_b + step
+            length = min(at_a // width, last) - i
             to_a.extend(range(i + 1, i + length + 1))
             to_b.extend(range(j + 1, j + length + 1))
             i, j = i + length, j + length
             continue
-        while True:
+        while end_a != end_b:
             links_a.append(i)
             links_b.append(j)
-            end_a, end_b = ends_a[i], ends_b[j]
-            i += end_a <= end_b
-            j += end_b <= end_a
-            if end_a == end_b:
-                break
+            if end_a < end_b:
+                i += 1
+                end_a = ends_a[i]
+            else:
+                j += 1
+                end_b = ends_b[j]
+        links_a.append(i)
+        links_b.append(j)
+        i, j = i + 1, j + 1
         to_a.append(i)
         to_b.append(j)
     return to_a, to_b, links_a, links_b
@@ -122,7 +126,7 @@ class _Aligner:
         fs, inner = pafs.FileSystem.from_uri(path_b)
         with fs.open_input_stream(inner) as file:
             pieces = PieceEncoder(SentencePieceProcessor(model_proto=file.read()))
-        self.encode_a, self.encode_b, self.bytes_b = TextEncoder(tokenizer, 300_000), pieces, pieces.token_bytes
+        self.encode_a, self.encode_b, self.bytes_b = TextEncoder(tokenizer, 500_000), pieces, pieces.token_bytes
         self.lengths = [np.fromiter(map(len, found), np.int64) for found in (self.bytes_a, self.bytes_b)]
         # An id as it is written inside a group and at its end.
         inside = [[f"{k}," for k in range(len(found))] for found in (self.bytes_a, self.bytes_b)]
@@ -133,11 +137,9 @@ class _Aligner:
         for text, *ids in zip(texts, self.encode_a([" " + t for t in texts]), self.encode_b(texts)):
             a, b = (np.frombuffer(found, "<u4").astype(np.int64) for found in ids)
             data = b" " + text.encode()
-            if (
-                not text
-                or b"".join(map(self.bytes_a.__getitem__, a.tolist())) != data
-                or b"".join(map(self.bytes_b.__getitem__, b.tolist())) != data
-            ):
+            # A byte-level vocabulary changes no text unless the file says to.
+            changed = not self.encode_a.exact and b"".join(map(self.bytes_a.__getitem__, a.tolist())) != data
+            if not text or changed or b"".join(map(self.bytes_b.__getitem__, b.tolist())) != data:
                 yield 0, 0, 0, 0, "", b"", b""
             else:
                 yield self._row(a, b)

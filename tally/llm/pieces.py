@@ -50,8 +50,9 @@ class TextEncoder:
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         settings = json.loads(tokenizer.to_str())
         splits = settings["pre_tokenizer"] or {}
-        self._splits = splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
-        self._splits = self._splits and settings["normalizer"] is None
+        byte_level = splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
+        #: Whether the ids stand for exactly the text's bytes.
+        self.exact = byte_level and settings["normalizer"] is None
         self._characters = byte_characters()
         self._known: dict[str, bytes] = {}
         self._capacity = capacity
@@ -60,7 +61,7 @@ class TextEncoder:
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """One byte string per text; a missing text counts as empty."""
         texts = [text or "" for text in texts]
-        if not self._splits:
+        if not self.exact:
             return self._whole(texts)
         known, chunks_of, fresh = self._known, [], set()
         for text in texts:
