@@ -157,14 +157,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
     many as its source's share of each asks for.
     """
     encoded = stored(encode_sources(docs, tokenizer_path, end_id))
-    parts = encoded.groupBy("source", "part").agg(F.sum("n_tokens").alias("tokens"))
-    parts = stored(parts)
+    parts = stored(encoded.groupBy("source", "part").agg(F.sum("n_tokens").alias("tokens")))
     places = stored(queue_places(parts.groupBy("source").agg(F.sum("tokens").alias("tokens")), size))
     totals = {row["queue"]: row["tokens"] for row in places.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect()}
     queues = {queue: number for number, queue in enumerate(sorted(totals))}
     schedule_of = [totals[queue] for queue in sorted(totals)]
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
+    # Stored, so that Spark knows how small it is before it would shuffle any ids.
+    starts = stored(
         parts.withColumn("earlier", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
         .join(places.select(F.col("source").alias("of"), "queue", "queue_start"), F.col("source").eqNullSafe(F.col("of")))
         .select("of", F.col("part").alias("in"), "queue", (F.col("queue_start") + F.col("earlier")).alias("place"))
