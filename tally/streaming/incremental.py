@@ -18,11 +18,9 @@ the same. Versions older than the last two can be removed by the operator.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tally.functions import timestamp_literal
@@ -31,45 +29,25 @@ from tally.plans import silver
 from tally.plans.star import fact_vote_party_from
 from tally.session import scratch_folder
 from tally.sources.tables import Feeds
+from tally.streaming.versions import held_rows, newest_commit, write_version
 
 KEYS = ["election_id", "cons_id"]
 FACT_COLUMNS = ["election_id", "prov_id", "cons_id", "party_id", "party_list_vote", "party_list_vote_percent"]
 
 
-def _head(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest commit: which version holds each election, and the high-water mark."""
-    try:
-        commits = spark.read.parquet(os.path.join(table, "_commits"))
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no commit yet
-            return None
-        raise
-    newest = commits.agg(F.max("version")).first()[0]
-    return commits.filter(F.col("version") == newest)
-
-
 def last_commit(spark: SparkSession, table: str) -> tuple[int, object] | None:
     """(version, high-water mark) of the newest committed version, or None."""
-    head = _head(spark, table)
+    head = newest_commit(spark, table)
     row = head.select("version", "high_water").first() if head is not None else None
     return (row["version"], row["high_water"]) if row else None
 
 
-def _held(spark: SparkSession, table: str, head: DataFrame, part: str) -> DataFrame:
-    """Rows of all elections, each from the version that the commit names for it."""
-    versions = [r[0] for r in head.select("held_in").distinct().collect()]
-    paths = [os.path.join(table, f"v={v}", part) for v in versions]
-    rows = spark.read.option("basePath", table).parquet(*paths)
-    holders = head.select("election_id", F.col("held_in").alias("v"))
-    return rows.join(holders, ["election_id", "v"], "left_semi").drop("v")
-
-
 def read_fact(spark: SparkSession, table: str) -> DataFrame:
     """The list-ballot fact as of the newest committed version."""
-    head = _head(spark, table)
+    head = newest_commit(spark, table)
     if head is None:
         raise FileNotFoundError(f"no committed version under {table}")
-    return _held(spark, table, head, "fact").select(*FACT_COLUMNS)
+    return held_rows(spark, table, head, "fact").select(*FACT_COLUMNS)
 
 
 def refresh(spark: SparkSession, cons_results: DataFrame, table: str, until=None,
@@ -80,7 +58,7 @@ def refresh(spark: SparkSession, cons_results: DataFrame, table: str, until=None
     commit says which version holds each election, so files of the others stay as they
     are. Returns the version committed (unchanged if nothing new arrived).
     """
-    head = _head(spark, table)
+    head = newest_commit(spark, table)
     version, mark = last_commit(spark, table) if head is not None else (-1, None)
     rows = cons_results.filter(~F.col("cons_id").isin(*exclude_cons_ids))
     if mark is not None:
@@ -91,34 +69,23 @@ def refresh(spark: SparkSession, cons_results: DataFrame, table: str, until=None
     if high_water is None:
         return version
     version += 1
-    out = os.path.join(table, f"v={version}")
     winners = current_cons_reports(
         rows.select("election_id", "prov_id", "cons_id", "reported_at", "result_party")
     )
-    holders = None
     if head is not None:
-        held = _held(spark, table, head, "reports")
+        held = held_rows(spark, table, head, "reports")
         winners = winners.join(held.withColumnRenamed("reported_at", "_held"), KEYS, "left").filter(
             F.col("_held").isNull() | (F.col("reported_at") > F.col("_held"))
         ).drop("_held")
-        holders = head.select("election_id", "held_in")
     reports = winners.select(*KEYS, "reported_at")
     fact = fact_vote_party_from(winners, exclude_cons_ids).select(*FACT_COLUMNS)
     if head is not None:
         touched, replaced = winners.select("election_id").distinct(), winners.select(*KEYS)
         kept = held.join(touched, "election_id", "left_semi").join(replaced, KEYS, "left_anti")
         reports = reports.unionByName(kept.select(*KEYS, "reported_at"))
-        kept = _held(spark, table, head, "fact").join(touched, "election_id", "left_semi").join(replaced, KEYS, "left_anti")
+        kept = held_rows(spark, table, head, "fact").join(touched, "election_id", "left_semi").join(replaced, KEYS, "left_anti")
         fact = fact.unionByName(kept.select(*FACT_COLUMNS))
-    reports.write.mode("overwrite").parquet(os.path.join(out, "reports"))
-    fact.write.mode("overwrite").parquet(os.path.join(out, "fact"))
-    written = spark.read.parquet(os.path.join(out, "reports")).select("election_id").distinct()
-    commit = written.withColumn("held_in", F.lit(version).cast("bigint"))
-    if holders is not None:
-        commit = commit.unionByName(holders.join(written, "election_id", "left_anti"))
-    commit.withColumn("high_water", timestamp_literal(high_water)).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(table, "_commits", f"version={version}")
-    )
+    write_version(spark, table, version, {"reports": reports, "fact": fact}, head, high_water=timestamp_literal(high_water))
     return version
 
 

@@ -26,3 +26,18 @@ FROM r GROUP BY ALL
 """
 
 INCREMENTAL_FACT_REFRESH_SQL = FACT_VOTE_PARTY_SQL
+
+CURRENT_RESULTS_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT ON (election_id, cons_id, reported_at) * FROM cons_results ORDER BY fetched_at),
+kept AS (
+  SELECT * FROM r WHERE NOT EXISTS (
+    SELECT 1 FROM r AS o WHERE o.election_id = r.election_id AND o.cons_id = r.cons_id
+      AND o.fetched_at <= r.fetched_at AND o.reported_at > r.reported_at)
+)
+SELECT election_id, cons_id, reported_at, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY election_id, cons_id ORDER BY fetched_at) AS valid_to,
+       prov_id, percent_count, counted_vote_stations,
+       CAST((SELECT sum(x.mp_app_vote) FROM (SELECT unnest(candidates) AS x)) AS BIGINT) AS candidate_votes,
+       CAST((SELECT sum(x.party_list_vote) FROM (SELECT unnest(result_party) AS x)) AS BIGINT) AS list_votes
+FROM kept
+"""

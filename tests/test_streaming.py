@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tally.sources.tables import Feeds
-from tally.streaming import current_results, incremental, progress, streaming_sql
+from tally.plans import timeline_sql
+from tally.streaming import current_results, incremental, progress, seats, streaming_sql
 from tests.compare import assert_same_rows, duckdb_over
 
 
@@ -64,6 +65,18 @@ def test_progress_stream(spark, staged_source):
     assert_same_rows(got, duckdb_over(folder), streaming_sql.COUNT_PROGRESS_BY_HOUR_SQL)
 
 
+def test_seat_projection_stream(spark, staged_source):
+    """Late files correct hours that were already projected."""
+    folder, files, work = staged_source
+    table = _run_in_two_phases(seats.start_seat_projection, spark, files, work)
+    got = seats.read_seat_projection(spark, table)
+    assert_same_rows(got, duckdb_over(folder), timeline_sql.SEAT_PROJECTION_BY_HOUR_SQL)
+    # A batch that runs again changes nothing.
+    before = sorted(got.collect())
+    seats.apply_reports(spark.read.parquet(files[-1]), table, len(files) - 1)
+    assert sorted(seats.read_seat_projection(spark, table).collect()) == before
+
+
 def test_replaying_a_stream_changes_nothing(spark, staged_source):
     folder, files, work = staged_source
     table = _run_in_two_phases(current_results.start_current_results, spark, files, work)
