@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import percent
 from tally.operators import seats as seat_ops
+from tally.operators.ballots import party_seats
 from tally.operators.current import current_province_reports
 from tally.operators.ranking import first_n_per_group
 from tally.plans.star import Star
@@ -32,18 +33,15 @@ def _seat_table(star: Star, seats: int) -> DataFrame:
 
 def party_scorecard_of(star: Star, seats: int = 100) -> DataFrame:
     """One row per election and party: list votes and share, candidates and seats."""
-    list_votes = star.fvp.groupBy(*PARTY_KEYS).agg(F.sum("party_list_vote").cast("bigint").alias("_lv"))
-    candidates = star.fvc.groupBy(*PARTY_KEYS).agg(F.count("*").cast("bigint").alias("_cand"))
-    table = _seat_table(star, seats).join(list_votes, PARTY_KEYS, "left").join(candidates, PARTY_KEYS, "left")
-    lv = F.coalesce("_lv", F.lit(0)).cast("bigint")
-    election_total = F.sum(lv).over(Window.partitionBy("election_id"))
+    table = party_seats(star.party_totals, ["election_id"], seats)
+    election_total = F.sum("list_votes").over(Window.partitionBy("election_id"))
     return table.join(_party_names(star), "party_id", "left").select(
         "election_id",
         "party_id",
         "name",
-        lv.alias("list_votes"),
-        percent(lv, election_total).alias("list_share"),
-        F.coalesce("_cand", F.lit(0)).cast("bigint").alias("candidates"),
+        "list_votes",
+        percent("list_votes", election_total).alias("list_share"),
+        "candidates",
         "constituency_seats",
         "list_seats",
         "total_seats",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import abs_gap, int_divide, percent
 from tally.operators import seats as seat_ops
+from tally.operators.ballots import party_seats
 from tally.operators.current import current_province_reports
 from tally.operators.ranking import first_n_per_group, top_rank_rows
 from tally.plans import silver
@@ -198,13 +199,15 @@ def apportion_largest_remainder_of(star: Star, seats: int = 100) -> DataFrame:
 
 def total_seats_of(star: Star, seats: int = 100) -> DataFrame:
     """Constituency, list and total seats for every party on either ballot."""
-    return seat_ops.total_seats(star.fvc, star.fvp, seats, how="full")
+    return party_seats(star.party_totals, ["election_id"], seats).select(
+        "election_id", "party_id", "constituency_seats", "list_seats", "total_seats"
+    )
 
 
 def view_bar_party_seat_of(star: Star, seats: int = 100) -> DataFrame:
     """Total seats of parties on both ballots, with labels."""
-    both = seat_ops.total_seats(star.fvc, star.fvp, seats, how="inner")
-    return both.join(_labels_party(star, "name", "color"), "party_id", "left").select(
+    both = party_seats(star.party_totals, ["election_id"], seats).filter("candidates > 0 and listed > 0")
+    return both.withColumn("total_seats", F.col("won") + F.col("allotted")).join(_labels_party(star, "name", "color"), "party_id", "left").select(
         "election_id", "party_id", "name", "color", "total_seats"
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions import json_lenient_double, json_lenient_long, lenient_int
+from tally.session import stored
 from tally.sources.documents import parse_party_documents
 from tally.sources.tables import Feeds
 
@@ -184,47 +185,48 @@ def candidate_votes_detail(stats_party_docs: DataFrame) -> DataFrame:
 
 
 # (spark, folder) jobs -----------------------------------------------------------------
+# Each writes its table, in a folder of its own for every run, and returns what was written.
 
 
 def silver_province(spark: SparkSession, folder: str) -> DataFrame:
-    return province(Feeds(spark, folder).province_info)
+    return stored(province(Feeds(spark, folder).province_info))
 
 
 def silver_constituency(spark: SparkSession, folder: str) -> DataFrame:
-    return constituency(Feeds(spark, folder).constituency_info)
+    return stored(constituency(Feeds(spark, folder).constituency_info))
 
 
 def silver_mp_candidate(spark: SparkSession, folder: str) -> DataFrame:
-    return mp_candidate(Feeds(spark, folder).candidate_info)
+    return stored(mp_candidate(Feeds(spark, folder).candidate_info))
 
 
 def silver_party(spark: SparkSession, folder: str) -> DataFrame:
-    return party(Feeds(spark, folder).party_info)
+    return stored(party(Feeds(spark, folder).party_info))
 
 
 def silver_party_candidate(spark: SparkSession, folder: str) -> DataFrame:
-    return party_candidate(Feeds(spark, folder).party_lists)
+    return stored(party_candidate(Feeds(spark, folder).party_lists))
 
 
 def silver_province_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return province_summary(Feeds(spark, folder).province_results)
+    return stored(province_summary(Feeds(spark, folder).province_results))
 
 
 def silver_province_party_result(spark: SparkSession, folder: str) -> DataFrame:
-    return province_party_result(Feeds(spark, folder).province_results)
+    return stored(province_party_result(Feeds(spark, folder).province_results))
 
 
 def silver_district_candidates_result(spark: SparkSession, folder: str) -> DataFrame:
-    return district_candidates_result(Feeds(spark, folder).cons_results)
+    return stored(district_candidates_result(Feeds(spark, folder).cons_results))
 
 
 def silver_district_party_result(spark: SparkSession, folder: str) -> DataFrame:
-    return district_party_result(Feeds(spark, folder).cons_results)
+    return stored(district_party_result(Feeds(spark, folder).cons_results))
 
 
 def silver_party_vote_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return party_vote_summary(Feeds(spark, folder).stats_party_docs)
+    return stored(party_vote_summary(Feeds(spark, folder).stats_party_docs))
 
 
 def silver_candidate_votes_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return candidate_votes_detail(Feeds(spark, folder).stats_party_docs)
+    return stored(candidate_votes_detail(Feeds(spark, folder).stats_party_docs))

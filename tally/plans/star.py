@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions import lenient_int
+from tally.operators.ballots import MEASURES, ballot_entries
 from tally.operators.current import current_cons_reports, current_province_reports
 from tally.plans import silver
+from tally.session import stored
 from tally.sources.tables import Feeds
 
 STAR_TABLES = (
@@ -73,6 +75,15 @@ def fact_vote_constituency_from(cons_results: DataFrame) -> DataFrame:
     )
 
 
+def ballot_rows_from(cons_results: DataFrame, exclude_cons_ids=silver.LIST_PLACEHOLDER_CONS_IDS) -> DataFrame:
+    """Both ballots of each constituency's current report, from one read: per entry its
+    party and the measures of `tally.operators.ballots`."""
+    current = current_cons_reports(
+        cons_results.select("election_id", "prov_id", "cons_id", "reported_at", "candidates", "result_party")
+    )
+    return current.select("election_id", "prov_id", "cons_id", F.inline(ballot_entries(exclude_cons_ids)))
+
+
 def dim_province_from(province_info: DataFrame, province_results: DataFrame) -> DataFrame:
     """Provinces with the counters of their current report in each election."""
     current = current_province_reports(
@@ -169,6 +180,22 @@ class Star:
     def fvc(self) -> DataFrame:
         return self.fact_vote_constituency
 
+    @property
+    def party_totals(self) -> DataFrame:
+        """Per election and party on either ballot, the sums of all ballot measures."""
+        if self.feeds is not None:
+            rows = ballot_rows_from(self.feeds.cons_results)
+        else:
+            zero, voted = F.lit(0), F.col("party_list_vote").isNotNull().cast("int")
+            won = F.when(F.col("mp_app_rank") == 1, 1).otherwise(0)
+            keys = ["election_id", "party_id"]
+            single = [won, F.lit(1), F.coalesce("mp_candidate_vote", zero), zero, zero, zero]
+            listed = [zero, zero, zero, F.coalesce("party_list_vote", zero), voted, F.lit(1)]
+            rows = self.fvc.select(*keys, *map(Column.alias, single, MEASURES)).unionByName(
+                self.fvp.select(*keys, *map(Column.alias, listed, MEASURES))
+            )
+        return rows.groupBy("election_id", "party_id").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+
     # Reference tables used only for labels.
     @property
     def province_labels(self) -> DataFrame:
@@ -182,35 +209,36 @@ class Star:
 
 
 # (spark, folder) jobs -----------------------------------------------------------------
+# Each writes its table, in a folder of its own for every run, and returns what was written.
 
 
 def fact_vote_party(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.from_folder(spark, folder).fact_vote_party
+    return stored(Star.from_folder(spark, folder).fact_vote_party)
 
 
 def fact_vote_constituency(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.from_folder(spark, folder).fact_vote_constituency
+    return stored(Star.from_folder(spark, folder).fact_vote_constituency)
 
 
 def dim_province(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.from_folder(spark, folder).dim_province
+    return stored(Star.from_folder(spark, folder).dim_province)
 
 
 def dim_constituency(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.from_folder(spark, folder).dim_constituency
+    return stored(Star.from_folder(spark, folder).dim_constituency)
 
 
 def dim_zone(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.from_folder(spark, folder).dim_zone
+    return stored(Star.from_folder(spark, folder).dim_zone)
 
 
 def dim_party(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.from_folder(spark, folder).dim_party
+    return stored(Star.from_folder(spark, folder).dim_party)
 
 
 def dim_mp_candidate(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.from_folder(spark, folder).dim_mp_candidate
+    return stored(Star.from_folder(spark, folder).dim_mp_candidate)
 
 
 def dim_party_candidate(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.from_folder(spark, folder).dim_party_candidate
+    return stored(Star.from_folder(spark, folder).dim_party_candidate)

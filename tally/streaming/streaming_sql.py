@@ -41,3 +41,20 @@ SELECT election_id, cons_id, reported_at, fetched_at AS valid_from,
        CAST((SELECT sum(x.party_list_vote) FROM (SELECT unnest(result_party) AS x)) AS BIGINT) AS list_votes
 FROM kept
 """
+
+COUNT_PAUSES_SQL = """
+WITH r AS (SELECT DISTINCT election_id, prov_id, cons_id, reported_at FROM cons_results WHERE cons_id <> 'BKK_0'),
+g AS (
+  SELECT *, CASE WHEN reported_at - lag(reported_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh
+  FROM r WINDOW w AS (PARTITION BY election_id, prov_id ORDER BY reported_at, cons_id)
+),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY election_id, prov_id ORDER BY reported_at, cons_id) AS k FROM g),
+t AS (
+  SELECT election_id, prov_id, k, min(reported_at) AS started_at, max(reported_at) AS ended_at,
+         count(*) AS reports, count(DISTINCT cons_id) AS constituencies
+  FROM s GROUP BY ALL
+)
+SELECT election_id, prov_id, started_at, ended_at, reports, constituencies,
+       lead(started_at) OVER (PARTITION BY election_id, prov_id ORDER BY started_at) AS resumed_at
+FROM t
+"""

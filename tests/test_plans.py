@@ -26,8 +26,24 @@ def bad_party_ids(spark, folder):
     return audits.bad_party_ids(Feeds(spark, folder).cons_results)
 
 
+def list_fact(spark, folder):
+    return star.Star.from_folder(spark, folder).fvp
+
+
+def candidate_fact(spark, folder):
+    return star.Star.from_folder(spark, folder).fvc
+
+
+def province_dimension(spark, folder):
+    return star.Star.from_folder(spark, folder).dim_province
+
+
+def constituency_dimension(spark, folder):
+    return star.Star.from_folder(spark, folder).dim_constituency
+
+
 JOBS = [
-    star.fact_vote_party, star.fact_vote_constituency, star.dim_province, star.dim_constituency,
+    list_fact, candidate_fact, province_dimension, constituency_dimension,
     reports.list_ballot_wins, reports.province_margin, reports.votes_per_seat, reports.lowest_winning_votes,
     reports.split_ticket_gap, reports.province_dominance, reports.total_voter, reports.top_party_constituency,
     reports.total_seats, reports.view_bar_party_seat, reports.v_kpi_top_party_seat,
@@ -54,7 +70,7 @@ def test_no_cartesian_python_or_single_partition(spark, folder, job):
 
 
 def test_current_report_uses_map_side_limit_and_pruned_scan(spark, folder):
-    plan = plan_of(star.fact_vote_party(spark, folder))
+    plan = plan_of(list_fact(spark, folder))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read_schemas and all("candidates" not in line for line in read_schemas)
