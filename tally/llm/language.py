@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tally.session import stored
 from tally.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -25,11 +26,11 @@ UNDETERMINED = "und"
 #: Labelled documents that a language is learned from, at most.
 TRAINING_DOCUMENTS = 400
 
-#: N-grams that a language's filter holds: its most frequent ones.
-NGRAMS_PER_LANGUAGE = 20_000
-
 _N = 4
-_SLOTS = 1 << 19
+
+#: Slots of the filters for each n-gram of the language with most of them, at least, and the
+#: least number of slots, in bits.
+_ROOM, _LEAST_BITS = 8, 19
 _SALTS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -68,39 +69,38 @@ def ngrams(text: str) -> np.ndarray:
     return np.concatenate((out[small], codes[at], codes[at] << np.uint64(24) ^ codes[at + 1]))
 
 
-def _slots(grams: np.ndarray) -> list[np.ndarray]:
-    return [(grams * salt) >> np.uint64(45) for salt in _SALTS]
+def _slots(grams: np.ndarray, bits: int) -> list[np.ndarray]:
+    return [(grams * salt) >> np.uint64(64 - bits) for salt in _SALTS]
 
 
 @dataclass
 class LanguageFilters:
-    """Bit `k` of a slot's mask belongs to language `k`."""
+    """Bit `k` of a slot's mask belongs to language `k`; there are `2 ** bits` slots."""
 
     languages: list[str]
     masks: np.ndarray
     chance: np.ndarray
+    bits: int
 
     @classmethod
-    def learn(cls, texts: dict[str, list[str]], per_language: int = NGRAMS_PER_LANGUAGE) -> LanguageFilters:
+    def learn(cls, texts: dict[str, list[str]]) -> LanguageFilters:
+        """Filters of every n-gram that a language's texts hold."""
         languages = sorted(texts)
-        bits = np.zeros((len(languages), _SLOTS), bool)
-        for k, language in enumerate(languages):
-            found = np.sort(np.concatenate([np.empty(0, np.uint64), *map(ngrams, texts[language])]))
-            if len(found):
-                first = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
-                counts = np.diff(np.append(first, len(found)))
-                top = found[first][np.argsort(-counts, kind="stable")[:per_language]]
-                for slots in _slots(top):
-                    bits[k, slots] = True
-        chance = bits.mean(axis=1) ** len(_SALTS)
-        return cls(languages, np.packbits(bits, axis=0, bitorder="little").T.copy(), chance)
+        found = [np.unique(np.concatenate([np.empty(0, np.uint64), *map(ngrams, texts[name])])) for name in languages]
+        bits = max(_LEAST_BITS, (_ROOM * max(map(len, found), default=0)).bit_length())
+        members = np.zeros((len(languages), 1 << bits), bool)
+        for own, grams in zip(members, found):
+            for slots in _slots(grams, bits):
+                own[slots] = True
+        chance = members.mean(axis=1) ** len(_SALTS)
+        return cls(languages, np.packbits(members, axis=0, bitorder="little").T.copy(), chance, bits)
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """A language and the share of the text's n-grams that it has."""
         grams = ngrams(text or "")
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
-        first, second = _slots(grams)
+        first, second = _slots(grams, self.bits)
         common = self.masks[first] & self.masks[second]
         counts = np.unpackbits(common, axis=1, bitorder="little", count=len(self.languages)).sum(axis=0, dtype=np.int64)
         shares = np.clip((counts / len(grams) - self.chance) / (1 - self.chance), 0, 1)
@@ -113,7 +113,8 @@ def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     language at most, chosen by a hash of their ids; rows without a text or language are
     left out."""
     labelled = labelled.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows_in_lang"))
+    # Stored, so that Spark knows how small it is and sends it to the texts, not them to it.
+    sizes = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows_in_lang")))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     chosen = labelled.join(sizes, "lang").where(chance * F.col("rows_in_lang") < documents)
     texts: dict[str, list[str]] = {}
@@ -124,7 +125,8 @@ def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """`docs` with `lang_pred` and `score`, from `text` alone; columns of these names are
-    replaced. A text that is missing or has no letter is `und` with score 0."""
+    replaced. A text that is missing or has no letter is `und` with score 0. Repeated rows get
+    equal results, long texts are read whole, and an empty table gives an empty one."""
     docs = docs.drop("lang_pred", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

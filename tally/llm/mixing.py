@@ -62,22 +62,27 @@ def source_targets(sized: DataFrame, weights=WEIGHTS, share: float = 1.5, most:
     )
 
 
+def _place(seed: int, size: str) -> Column:
+    """A document's place in the random order."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", size), 33)
+
+
 def mix_sources(sized: DataFrame, seed: int = 17, **targets) -> DataFrame:
     """`sized` with `source_size`, `target` and `taken`, the words that the mix takes.
 
     `sized` has `doc_id`, `source` and `size`; columns of the new names are replaced.
-    The document at the cut is taken in part, so that a source's taken words are its
+    The document at the cut counts in part, so that a source's taken words are its
     target, rounded. Documents without words are taken with 0 words. Rows without an id and rows
     that repeat one are documents of their own.
     """
     sized = sized.drop("source_size", "target", "taken", "rows_in_source", "place", "range", "before")
     budgets = source_targets(sized, **targets)
     ranges = F.ceil(F.col("rows_in_source") / RANGE_ROWS)
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 33)
+    budgets = stored(budgets)  # its size is known then, and it is sent to all tasks
     placed = (
         sized.join(budgets, sized["source"].eqNullSafe(budgets["source"]))
         .drop(budgets["source"])
-        .withColumn("place", place)
+        .withColumn("place", _place(seed, "size"))
         .withColumn("range", F.floor(F.col("place") * ranges / F.lit(2.0**31)).cast("long"))
     )
     sums = placed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -107,25 +112,30 @@ def mix_sources(sized: DataFrame, seed: int = 17, **targets) -> DataFrame:
     )
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: documents as often as it takes them, with the columns of `docs`.
+def mixed_documents(docs: DataFrame, seed: int = 17, **targets) -> DataFrame:
+    """The mix itself: whole documents as often as it takes them, with the columns of `docs`.
 
-    The last copy of a document that is taken in part has its first words only, with
-    single spaces between them; `n_chars`, if there is one, follows the text.
+    The document at a source's cut is taken or left, whichever is nearer to the target.
+    Documents without words are left out. Sizes alone are shuffled: what a source takes ends
+    at one place of its random order, and every document is compared with that.
     """
-    copies = F.ceil(F.try_divide("taken", "size")).cast("int")
-    rest = (F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0))
-    text = F.when(rest < F.col("size"), F.array_join(F.slice(words, F.lit(1), rest), " ")).otherwise(F.col("text"))
-    mixed = (
-        mix_sources(docs.withColumn("size", word_count("text")), **settings)
-        .where("taken > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-        .withColumn("text", text)
+    sized = docs.withColumn("_size", word_count("text")).where("_size > 0")
+    mixed = mix_sources(stored(sized.select("doc_id", "source", F.col("_size").alias("size"))), seed, **targets)
+    mixed = mixed.withColumn("rounds", F.floor(F.col("target") / F.col("source_size")))
+    again = F.round(F.col("taken") / F.col("size")) > F.col("rounds")
+    order = F.struct(_place(seed, "size").alias("place"), "doc_id", F.col("size"))
+    cuts = stored(
+        mixed.groupBy(F.col("source").alias("_of")).agg(F.max("rounds").alias("_rounds"), F.max(F.when(again, order)).alias("_last"))
+    )
+    own = F.struct(_place(seed, "_size").alias("place"), "doc_id", F.col("_size").alias("size"))
+    copies = F.col("_rounds") + F.when(own <= F.col("_last"), 1).otherwise(0)
+    return (
+        sized.join(cuts, F.col("source").eqNullSafe(F.col("_of")))
+        .withColumn("_copies", copies.cast("int"))
+        .where("_copies > 0")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select(*docs.columns)
     )
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

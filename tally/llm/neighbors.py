@@ -83,7 +83,8 @@ class DistinctVectors:
 
     def best(self, near: np.ndarray, point: np.ndarray, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the `k` best rows among the vectors at `near`, without the query's own."""
-        scores = self.vectors[near] @ point
+        # Row by row, so that equal vectors of different shards have exactly equal scores.
+        scores = (self.vectors[near] * point).sum(axis=1)
         # Each vector but the query's own gives a row at least, so one more than `k` are enough.
         top = np.lexsort((self.ids[self.starts[near]], -scores))[: k + 1]
         owners = [self.ids[self.starts[v] : self.starts[v + 1]] for v in near[top]]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tally.llm import mixing, neighbors, ngram_join
 from tally.llm.graph import component_roots
 from tally.llm.words import shingle_set, split_words
@@ -73,16 +74,33 @@ def test_mix_follows_targets(spark):
     assert max(levels) == pytest.approx(min(levels))
 
 
-def test_mixed_documents_cut_and_repeat(spark):
-    rows = [(k, f"one two\nthree {k}", "s", 0) for k in range(10)] + [(10, None, "s", 0), (11, "", "t", 0)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+def test_mixed_documents_are_whole(spark):
+    rng = np.random.default_rng(5)
+    rows = [(k, f"one two\n  three {k} " + "word " * int(rng.integers(0, 60)), "ab"[k % 2], k) for k in range(400)]
+    rows += [(7, "another text of the same id", "a", 1), (None, "no id", None, 2), (900, None, "a", 3), (901, "", "c", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.select(F.sum(mixing.word_count("text"))).first()[0] == 60
-    assert mixed.where("n_chars != length(text)").isEmpty()
+    assert mixed.join(docs, mixed.text.eqNullSafe(docs.text) & mixed.doc_id.eqNullSafe(docs.doc_id), "left_anti").isEmpty()
+    taken = mixed.groupBy("source").agg(F.sum(mixing.word_count("text")).alias("taken"))
+    sized = docs.withColumn("size", mixing.word_count("text"))
+    targets = mixing.mix_sources(sized).groupBy("source").agg(F.first("target").alias("target"), F.max("size").alias("longest"))
+    for r in targets.join(taken.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).collect():
+        assert abs(r.taken - r.target) <= r.longest / 2 + 1
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_one_of_similar_stays_whatever_its_id(spark):
+    text = " ".join(f"w{k}" for k in range(200))
+    near = text.replace("w199", "other")
+    rows = [(1, text), (1, "a different text that has the same id as the first one"), (2, near), (None, near), (None, "short"), (3, None), (3, text)]
+    docs = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs.coalesce(1), "")
+    assert kept.columns == docs.columns
+    texts = [r.text for r in kept.collect()]
+    assert len(texts) == 4 and sum(t in (text, near) for t in texts) == 1
+
+
 def test_neighbors_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = (rng.standard_normal((3000, 16)) * rng.uniform(0.5, 2, (3000, 1))).round(3)
