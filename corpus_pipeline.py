@@ -20,7 +20,7 @@ from tally.llm.mixing import mixed_documents
 from tally.llm.ngram_join import similar_groups
 from tally.llm.pii import mark_personal_data
 from tally.llm.prefix_bpe import encode_texts
-from tally.session import scratch_folder
+from tally.session import scratch_folder, stored
 from tally.sources.tables import read_table
 
 #: Documents that share less than this with every language's n-grams are rejected.
@@ -35,13 +35,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its runs of five words: the one with
-    the smallest id. Documents without an id stay."""
-    groups = similar_groups(docs, words=5, percent=80)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionByName(kept.where("doc_id is null")).select(*docs.columns)
+    """One document of each group that shares 80 % of its runs of five words: the first one of
+    the table. Rows are told apart by a number of their own, so different texts that share an
+    id, or have none, all stay."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = similar_groups(numbered.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return numbered.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
