@@ -143,9 +143,15 @@ def queue_places(sizes: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, size: int = SEQUENCE_TOKENS, together: int = 1
+) -> DataFrame:
     """Packs `docs (doc_id, source, text)` into sequences of `size` tokens.
 
+    Every `together` sequences hold each source's share. With 1, each sequence does, and with
+    many sources documents are cut into short pieces; with the sequences of a training batch,
+    pieces are as many times longer, and each batch has the mix.
+
     Returns one row per piece of a document: `doc_id`, `source`, `start` (the document's
     tokens before the piece), `length`, `doc_tokens`, `sequence_id`, `offset` (the piece's
     place in the sequence) and `ids` (little-endian uint32 bytes). Every token lies in one
@@ -158,7 +164,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
     """
     encoded = stored(encode_sources(docs, tokenizer_path, end_id))
     parts = stored(encoded.groupBy("source", "part").agg(F.sum("n_tokens").alias("tokens")))
-    places = stored(queue_places(parts.groupBy("source").agg(F.sum("tokens").alias("tokens")), size))
+    window = size * together
+    places = stored(queue_places(parts.groupBy("source").agg(F.sum("tokens").alias("tokens")), window))
     totals = {row["queue"]: row["tokens"] for row in places.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect()}
     queues = {queue: number for number, queue in enumerate(sorted(totals))}
     schedule_of = [totals[queue] for queue in sorted(totals)]
@@ -174,7 +181,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schedule = Schedule(schedule_of, size)
+        schedule = Schedule(schedule_of, window)
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 rows = batch.slice(first, 1000)
@@ -182,11 +189,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
                 columns = (rows.column(name).to_pylist() for name in ["queue", "place", "ids"])
                 for row, (queue, place, ids) in enumerate(zip(*columns)):
                     start, total = 0, len(ids) // 4
-                    for sequence, offset, length in schedule.cut(queues[queue], place, total):
-                        whose.append(row)
-                        cuts.append((start, length, total, sequence, offset))
-                        pieces.append(ids[4 * start : 4 * (start + length)])
-                        start += length
+                    for number, offset, left in schedule.cut(queues[queue], place, total):
+                        while left:
+                            sequence, at = divmod(number * window + offset, size)
+                            length = min(left, size - at)
+                            whose.append(row)
+                            cuts.append((start, length, total, sequence, at))
+                            pieces.append(ids[4 * start : 4 * (start + length)])
+                            start, offset, left = start + length, offset + length, left - length
                 named = rows.select(["doc_id", "source"]).take(pa.array(whose, pa.int64()))
                 numbers = np.array(cuts, np.int64).reshape(-1, 5).T
                 yield pa.RecordBatch.from_arrays(

@@ -58,10 +58,11 @@ def check_pieces(rows, texts, size, end_id):
 ODD = [(1, None, "a", 1), (2, "", None, 2), (3, "A word, again.", "a", 3), (3, "A word, again.", "a", 3), (None, "é日本 \n  end  ", "b", 4)]
 
 
+@pytest.mark.parametrize("together", [1, 5])
 @pytest.mark.parametrize("rows", [ODD, [], [(n, f"text {n} " * (n % 40), f"s{n % 7}" if n % 50 else f"rare{n}", 0) for n in range(400)] + [(999, "long text " * 20_000, "s1", 0)]])
-def test_packs_odd_rows(spark, rows):
+def test_packs_odd_rows(spark, rows, together):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, offset int")
-    packed = pack_documents(docs, TOKENIZER, end_id=0, size=32).collect()
+    packed = pack_documents(docs, TOKENIZER, end_id=0, size=32, together=together).collect()
     check_pieces(packed, [row[:2] for row in rows], 32, 0)
 
 
