@@ -5,7 +5,22 @@ import os
 
 import pytest
 
-from tally.plans import reports, reports_sql, silver, silver_sql, star, star_sql
+from tally.plans import (
+    analysis,
+    analysis_sql,
+    audits,
+    audits_sql,
+    pipeline,
+    pipeline_sql,
+    reports,
+    reports_sql,
+    silver,
+    silver_sql,
+    star,
+    star_sql,
+    timeline,
+    timeline_sql,
+)
 from tests.compare import assert_same_rows, duckdb_over
 
 CASES = {
@@ -63,8 +78,6 @@ def test_matches_reference_sql(spark, dataset, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
 
-from tally.plans import analysis, analysis_sql  # noqa: E402
-
 ANALYSIS_CASES = {
     "party_scorecard": (analysis.party_scorecard, analysis_sql.PARTY_SCORECARD_SQL),
     "constituency_winners": (analysis.constituency_winners, analysis_sql.CONSTITUENCY_WINNERS_SQL),
@@ -86,8 +99,6 @@ def test_analysis_matches_reference_sql(spark, dataset, name):
     job, sql = ANALYSIS_CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
 
-from tally.plans import audits, audits_sql  # noqa: E402
-
 AUDIT_CASES = {
     "late_report_quarantine": (audits.late_report_quarantine, audits_sql.LATE_REPORT_QUARANTINE_SQL),
     "vote_regression_audit": (audits.vote_regression_audit, audits_sql.VOTE_REGRESSION_AUDIT_SQL),
@@ -110,8 +121,6 @@ def test_audit_matches_reference_sql(spark, dataset, name):
     job, sql = AUDIT_CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
 
-from tally.plans import pipeline, pipeline_sql  # noqa: E402
-
 CHECK_CASES = {
     "check_not_null": (pipeline.check_not_null, pipeline_sql.CHECK_NOT_NULL_SQL),
     "check_unique": (pipeline.check_unique, pipeline_sql.CHECK_UNIQUE_SQL),
@@ -126,8 +135,6 @@ def test_check_matches_reference_sql(spark, dataset, name):
     job, sql = CHECK_CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
 
-from tally.plans import timeline, timeline_sql  # noqa: E402
-
 
 def test_seat_projection_matches_reference_sql(spark, dataset):
     folder, con = dataset
