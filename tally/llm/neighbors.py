@@ -2,8 +2,10 @@
 
 Each of many random projections keeps a shard's vectors in one sorted array. A query looks
 at a window around its own projection in every array and counts how often it meets each
-vector. Vectors met often enough are verified with the exact measure. If they are too few,
-all windows grow by a factor, which stands for coarser hash functions without building any.
+vector. Vectors met often enough are verified with the exact measure. Then all windows grow,
+which stands for coarser hash functions without building any, and only the vectors that
+newly enter them are counted. The search ends once a vector as near as the last of the best
+ones would very likely have been met often enough.
 
 Nearness is the largest inner product. One more component, which lifts every vector to the
 same length, turns that into the smallest distance, as projections need it.
@@ -22,20 +24,20 @@ from tally.sources.tables import read_table
 PROJECTIONS = 64
 #: The share of the arrays in which a query must meet a vector before it is verified.
 THRESHOLD = 0.5
-#: Different vectors a query verifies in a shard before its windows stop growing: a number and a
-#: share of its rows.
-#: In 64 dimensions, with neighbours not much nearer than the rest, this finds 95 % of them.
-VERIFIED, VERIFIED_SHARE = 500, 0.15
-#: Half the first window, in units of the vectors' length, and how it grows.
-WINDOW, GROWTH = 0.9, 1.2
-
-#: Vectors of a shard on average; a shard can hold 65,535.
+#: Half the final window, in distances from the query to the last of its best vectors. A vector
+#: at that distance then lies in a window with a chance of 0.57, so it is met in half of 64
+#: arrays in 9 of 10 cases, and nearer ones more surely.
+REACH = 0.79
+#: The share of a shard in the first windows, and how much windows grow at most.
+FIRST_SHARE, GROWTH = 0.004, 2.0
+
+#: Vectors of a shard on average.
 SHARD_VECTORS = 30_000
 BLOCK_QUERIES = 4_000
 
 
 class CollisionIndex:
-    """Sorted projections of some vectors, all of which are at most `length` long."""
+    """Sorted projections of some different vectors, all of which are at most `length` long."""
 
     def __init__(self, vectors: np.ndarray, length: float, projections: int = PROJECTIONS):
         self.vectors, self.length = vectors, length
@@ -43,31 +45,58 @@ class CollisionIndex:
         self.directions = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1] + 1, projections))
         places = (vectors @ self.directions[:-1] + np.outer(rest, self.directions[-1])).T
         order = np.argsort(places, axis=1, kind="stable")
-        self.places = np.take_along_axis(places, order, axis=1)
-        #: Where each vector stands in each sorted array.
-        self.ranks = np.empty(places.shape, np.uint16)
-        np.put_along_axis(self.ranks, order, np.arange(len(vectors), dtype=np.uint16)[None], axis=1)
-
-    def candidates(self, queries: np.ndarray, wanted: int):
-        """For each query the positions of vectors that it meets often enough: at least
-        `wanted`, or all vectors."""
-        arrays, total = self.places.shape
+        places = np.take_along_axis(places, order, axis=1)
+        # The arrays stand one behind the other, each moved past the one before, so that one
+        # search finds the windows of all.
+        ends = 2 * np.abs(places).max() + 1
+        self.moves = np.arange(projections) * 2 * ends
+        self.places, self.order = (places + self.moves[:, None]).ravel(), order.ravel()
+        self.ends = ends
+        step = max(1, int(FIRST_SHARE * len(vectors)))
+        self.first_reach = float(np.median(places[:, step:] - places[:, :-step])) if len(vectors) > step else ends
+
+    def search(self, point: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Positions and inner products of the vectors found nearest to `point`: `wanted` of
+        them and all that tie with the last, or all vectors; and how many were verified."""
+        total, arrays = len(self.vectors), len(self.moves)
         enough = int(np.ceil(THRESHOLD * arrays))
-        scaled = queries * (self.length / np.linalg.norm(queries, axis=1, keepdims=True))
-        centres = scaled @ self.directions[:-1]
-        for centre in centres:
-            reach = WINDOW * self.length
-            while True:
-                met = np.zeros(total, np.uint8)
-                for places, ranks, c in zip(self.places, self.ranks, centre):
-                    low, high = np.searchsorted(places, (c - reach, c + reach))
-                    # Numbers below `low` wrap around, so one comparison tests both ends.
-                    met += ranks - np.uint16(low) < np.uint16(high - low)
-                often = np.flatnonzero(met >= enough)
-                if len(often) >= min(wanted, total):
-                    yield often
-                    break
-                reach *= GROWTH
+        norm = np.linalg.norm(point)
+        scale = self.length / norm
+        # More than two ways of adding up one product can differ.
+        rounding = 1e-12 * len(point) * norm * self.length
+        centre = (point * scale) @ self.directions[:-1]
+        met, verified = np.zeros(total, np.int64), np.zeros(total, bool)
+        best, scores = np.empty(0, np.int64), np.empty(0)
+        low = high = np.searchsorted(self.places, np.clip(centre, -self.ends, self.ends) + self.moves)
+        reach, count = self.first_reach, 0
+        while True:
+            # Windows end where their array does.
+            edges = np.clip([centre - reach, centre + reach], -self.ends, self.ends) + self.moves
+            wider_low, wider_high = np.searchsorted(self.places, edges)
+            entered = [self.order[a:b] for a, b in zip(wider_low, low)] + [self.order[a:b] for a, b in zip(high, wider_high)]
+            low, high = wider_low, wider_high
+            met += np.bincount(np.concatenate(entered), minlength=total)
+            new = np.flatnonzero((met >= enough) & ~verified)
+            if len(new):
+                verified[new] = True
+                count += len(new)
+                if len(new) > wanted:
+                    products = self.vectors[new] @ point
+                    new = new[products >= np.partition(products, -wanted)[-wanted] - rounding]
+                # Row by row, so that equal vectors of different shards have exactly equal scores.
+                best = np.concatenate([best, new])
+                scores = np.concatenate([scores, (self.vectors[new] * point).sum(axis=1)])
+                if len(best) > wanted:
+                    near = scores >= np.partition(scores, -wanted)[-wanted]
+                    best, scores = best[near], scores[near]
+            if count == total:
+                return best, scores, count
+            reach, last = reach * GROWTH, reach
+            if count >= wanted:
+                distance = np.sqrt(max(0.0, 2 * self.length**2 - 2 * scale * scores.min()))
+                if last >= REACH * distance:
+                    return best, scores, count
+                reach = min(reach, REACH * distance)
 
 
 class DistinctVectors:
@@ -81,10 +110,8 @@ class DistinctVectors:
         order = np.lexsort((ids, group))
         self.ids, self.starts = ids[order], np.searchsorted(group[order], np.arange(len(first) + 1))
 
-    def best(self, near: np.ndarray, point: np.ndarray, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def rows(self, near: np.ndarray, scores: np.ndarray, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the `k` best rows among the vectors at `near`, without the query's own."""
-        # Row by row, so that equal vectors of different shards have exactly equal scores.
-        scores = (self.vectors[near] * point).sum(axis=1)
         # Each vector but the query's own gives a row at least, so one more than `k` are enough.
         top = np.lexsort((self.ids[self.starts[near]], -scores))[: k + 1]
         owners = [self.ids[self.starts[v] : self.starts[v + 1]] for v in near[top]]
@@ -101,7 +128,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     the inner product in double precision, the largest first, ties by the smaller id. If
     there are fewer candidates, all are returned. Vectors that are missing, zero or hold a
     missing or infinite component take no part, nor do rows without an id; vectors of
-    another length than the query's are no candidates. A repeated row is a candidate once for each time.
+    another length than the query's are no candidates. A repeated row is a candidate once for
+    each time. Other columns are ignored, whatever their names.
 
     Vectors are hashed to shards and queries to blocks, and every block visits every shard.
     """
@@ -127,11 +155,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
             distinct = DistinctVectors(shard["vec_id"].to_numpy(), np.stack(shard["embedding"].to_numpy()).astype(np.float64))
             index = CollisionIndex(distinct.vectors, length)
             points = np.stack(asked["embedding"].to_numpy()).astype(np.float64)
-            wanted = k + 1 + VERIFIED + int(VERIFIED_SHARE * len(shard))
-            for query, point, near in zip(asked["vec_id"], points, index.candidates(points, wanted)):
-                ids, scores = distinct.best(near, point, query, k)
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            for query, point in zip(asked["vec_id"], points):
+                near, products, _ = index.search(point, k + 1)
+                ids, scores = distinct.rows(near, products, query, k)
+                found.append((np.full(len(ids), query), ids, scores))
+        columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], columns)))
 
     keys = ["width", "shard", "block"]
     found = (

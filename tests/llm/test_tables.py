@@ -141,3 +141,30 @@ def test_neighbors_beside_many_copies(spark):
     assert hits / (60 * 20) > 0.9
     copies = neighbors.nearest(table.where("vec_id = 0"), table, k=20).orderBy("rank").toPandas()
     assert list(copies["vec_id"]) == np.flatnonzero((vectors == vectors[0]).all(axis=1))[1:21].tolist()
+
+
+def test_neighbors_tie_across_shards_by_id(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "SHARD_VECTORS", 50)
+    rng = np.random.default_rng(9)
+    vectors = rng.standard_normal((400, 24))
+    vectors[::4] = vectors[0]
+    rows = [(k, v.tolist(), 1.0, 2) for k, v in enumerate(vectors)]
+    # Columns that are named like those of the result, and a row that is there twice.
+    table = spark.createDataFrame(rows + rows[4:5], "vec_id long, embedding array<double>, score double, shard int")
+    found = neighbors.nearest(table.where("vec_id = 0"), table, k=20).orderBy("rank").toPandas()
+    assert list(found["vec_id"]) == [4, 4, *range(8, 80, 4)]
+    assert found["score"].nunique() == 1
+
+
+def test_clear_neighbors_need_few_verifications():
+    rng = np.random.default_rng(2)
+    centres = rng.standard_normal((200, 64))
+    vectors = np.repeat(centres, 30, axis=0) + 0.1 * rng.standard_normal((6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = neighbors.CollisionIndex(vectors, 1.0)
+    hits = 0
+    for query in range(0, 6000, 60):
+        near, scores, verified = index.search(vectors[query], 21)
+        assert verified < 600 and np.allclose(scores, vectors[near] @ vectors[query])
+        hits += len(set(near) & set(np.argsort(-(vectors @ vectors[query]))[:21]))
+    assert hits / (100 * 21) > 0.9
