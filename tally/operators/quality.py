@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally import schemas
@@ -77,55 +77,41 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     """(child_table, child_column, parent_table, violations): non-NULL references without a parent.
 
-    NULL references pass, as they do under a foreign-key constraint. All references
-    are checked in one shuffle: each child's references are counted per value, each
-    parent contributes its distinct keys, and both meet in a window over the key, which
-    tells whether a parent holds it. A value held by a large share of the rows (the
-    capital's province code) arrives as one row per child column, not as its rows.
+    NULL references pass, as they do under a foreign-key constraint. Each table is read
+    once and gives an entry for every reference and every key that it holds. All entries
+    meet in one grouping by parent column and value, which counts the references of each
+    child and tells whether the parent holds the value. Entries are summed before the
+    shuffle, so a value held by a large share of the rows (the capital's province code)
+    arrives as one row per task.
     """
-    spark = tables[schemas.FOREIGN_KEYS[0][0]].sparkSession
-    cols = ["parent_table", "parent_column", "scope", "ref", "child_table", "child_column", "n", "is_parent"]
-
-    def scope(same_election: bool):
-        return F.col("election_id") if same_election else F.lit(None).cast("bigint")
-
-    def entry(parent, pcol, same, child, ccol, is_parent):
-        return F.struct(
-            F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"),
-            scope(same).alias("scope"),
-            (F.col(pcol) if is_parent else F.col(ccol)).cast("string").alias("ref"),
-            F.lit(child).cast("string").alias("child_table"), F.lit(ccol).cast("string").alias("child_column"),
-            F.lit(0 if is_parent else 1).cast("bigint").alias("n"), F.lit(is_parent).alias("is_parent"),
-        )
+    children: dict[tuple, list[tuple[str, str]]] = {}
+    for child, column, parent, key, same_election in schemas.FOREIGN_KEYS:
+        children.setdefault((parent, key, same_election), []).append((child, column))
 
-    # Each table is read once: all its references (as a child) and all its keys (as a
-    # parent) are unpivoted in one pass.
     entries: dict[str, list] = {}
-    for child, ccol, parent, pcol, same in schemas.FOREIGN_KEYS:
-        entries.setdefault(child, []).append(entry(parent, pcol, same, child, ccol, False))
-    for parent, pcol, same in sorted({(p, pc, same) for _, _, p, pc, same in schemas.FOREIGN_KEYS}):
-        entries.setdefault(parent, []).append(entry(parent, pcol, same, None, None, True))
-    parts = [
-        tables[name].select(F.inline(F.array(*items))).filter(F.col("ref").isNotNull())
-        for name, items in entries.items()
-    ]
-    # Partial aggregation collapses repeated values map-side before the shuffle.
-    everything = _union([p.select(*cols) for p in parts]).groupBy(*[c for c in cols if c != "n"]).agg(
-        F.sum("n").alias("n")
-    )
-    key = Window.partitionBy("parent_table", "parent_column", "scope", "ref")
+    for number, ((parent, key, same_election), references) in enumerate(children.items()):
+        scope = F.col("election_id") if same_election else F.lit(None).cast("bigint")
+        for place, (table, column) in enumerate([(parent, key), *references]):
+            entries.setdefault(table, []).append(F.struct(
+                F.lit(number).alias("_parent"), scope.alias("_scope"),
+                F.col(column).cast("string").alias("_value"), F.lit(place).alias("_place"),
+            ))
+    held = _union([tables[name].select(F.inline(F.array(*items))) for name, items in entries.items()])
+    places = range(1, 1 + max(map(len, children.values())))
     orphans = (
-        everything.withColumn("_has_parent", F.max("is_parent").over(key))
-        .filter(~F.col("is_parent") & ~F.col("_has_parent"))
-        .groupBy("child_table", "child_column").agg(F.sum("n").alias("_v"))
-    )
-    rules = spark.createDataFrame(
-        [(c, cc, p) for c, cc, p, _, _ in schemas.FOREIGN_KEYS],
-        "child_table string, child_column string, parent_table string",
+        held.filter(F.col("_value").isNotNull())
+        .groupBy("_parent", "_scope", "_value")
+        .agg(F.min("_place").alias("_first"), *[F.count_if(F.col("_place") == i).alias(f"_n{i}") for i in places])
+        .filter(F.col("_first") > 0)
     )
-    return rules.join(orphans, ["child_table", "child_column"], "left").select(
-        "child_table", "child_column", "parent_table",
-        F.coalesce("_v", F.lit(0)).cast("bigint").alias("violations"),
+    labels, sums = [], []
+    for number, ((parent, _, _), references) in enumerate(children.items()):
+        for place, (table, column) in enumerate(references, 1):
+            labels.append((table, column, parent))
+            own = F.when(F.col("_parent") == number, F.col(f"_n{place}"))
+            sums.append(F.coalesce(F.sum(own), F.lit(0)).alias(f"_v{len(sums)}"))
+    return _stack_counts(
+        orphans.agg(*sums), labels, ["child_table", "child_column", "parent_table"], [f"_v{i}" for i in range(len(sums))]
     )
 
 

@@ -8,6 +8,8 @@ report, running maxima) with window functions inside that partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -276,21 +278,25 @@ def bad_party_ids(cons_results: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, distinct rows (all columns, NULL equal to NULL) and repeats."""
+    """Per table: rows, distinct rows (all columns, NULL equal to NULL) and repeats.
+
+    Row hashes are counted first, for all tables at once. Whole rows are compared only
+    where a hash is there more than once, so tables with few repeats shuffle hashes alone.
+    """
+    hashes = [df.select(F.lit(name).alias("table_name"), F.xxhash64(*df.columns).alias("_hash")) for name, df in tables.items()]
+    repeated = stored(reduce(DataFrame.unionByName, hashes).groupBy("table_name", "_hash").count().filter("count > 1"))
     parts = []
     for name, df in tables.items():
-        grouped = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+        own = repeated.filter(F.col("table_name") == name)
+        alike = df.withColumn("_hash", F.xxhash64(*df.columns)).join(own.select("_hash"), "_hash", "left_semi")
+        groups = alike.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+        repeats = groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated"))
         parts.append(
-            grouped.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-                F.count("*").cast("bigint").alias("distinct_rows"),
-            ).select(F.lit(name).alias("table_name"), "rows", "distinct_rows",
-                     (F.col("rows") - F.col("distinct_rows")).alias("repeated"))
+            df.agg(F.count("*").alias("rows")).crossJoin(repeats).select(
+                F.lit(name).alias("table_name"), "rows", (F.col("rows") - F.col("repeated")).alias("distinct_rows"), "repeated"
+            )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def margin_quantiles_of(star: Star, accuracy: int = 10000) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from tally.functions import stamp_updated_at
 from tally.operators import quality
 from tally.plans import reports, silver
 from tally.plans.star import STAR_TABLES, Star
-from tally.session import scratch_folder
+from tally.session import scratch_folder, stored
 from tally.sources import bronze
 from tally.sources.files import scan_csv, scan_jdbc, sink_csv, sink_jdbc
 from tally.sources.tables import Feeds
@@ -275,20 +276,44 @@ def create_star_tables_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_gold_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the star tables as CSV and report the rows read back from each file set."""
+    """Export the star tables as CSV. Per table: the rows read back from its files, and
+    whether they hold the values that were written."""
     target = scratch_folder(spark, f"csv-{uuid.uuid4().hex}")
-    tables = _star_tables(spark, folder)
-    paths = export_csv(tables, target)
-    parts = [
-        scan_csv(spark, path, schemas.STAR_SCHEMAS[name]).agg(F.count("*").cast("bigint").alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows"
+    tables = {name: stored(table) for name, table in _star_tables(spark, folder).items()}
+    parts = []
+    for name, path in export_csv(tables, target).items():
+        written, back = tables[name], scan_csv(spark, path, schemas.STAR_SCHEMAS[name])
+        parts.append(
+            _content(written, "written").crossJoin(_content(back.select(*written.columns), "back")).select(
+                F.lit(name).alias("table_name"), F.col("back.rows").alias("rows"),
+                F.col("written").eqNullSafe(F.col("back")).alias("unchanged"),
+            )
         )
-        for name, path in paths.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _content(table: DataFrame, name: str) -> DataFrame:
+    """One struct of the number of rows and the sum of their hashes, in any order of rows.
+    CSV does not tell empty texts from missing ones, so neither does this."""
+    values = [F.nullif(F.col(c), F.lit("")) if kind == "string" else F.col(c) for c, kind in table.dtypes]
+    # The place of a missing value counts, which the hash function alone leaves out.
+    row_hash = F.xxhash64(*[F.struct(v.isNull(), v) for v in values]).cast("decimal(38,0)")
+    return table.agg(F.struct(F.count("*").alias("rows"), F.sum(row_hash).alias("hashes")).alias(name))
+
+
+def list_votes_through_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The list-ballot fact, written as CSV and read back with its schema."""
+    path = scratch_folder(spark, f"csv-{uuid.uuid4().hex}")
+    fact = _star_tables(spark, folder)["fact_vote_party"]
+    sink_csv(fact, path)
+    return scan_csv(spark, path, schemas.STAR_SCHEMAS["fact_vote_party"]).select(*fact.columns)
+
+
+def candidate_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the candidates' CSV files, header lines included, as other programs see them."""
+    path = scratch_folder(spark, f"csv-{uuid.uuid4().hex}")
+    sink_csv(_star_tables(spark, folder)["dim_mp_candidate"], path)
+    return spark.read.text(path)
 
 
 def load_warehouse_jdbc(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,7 @@ def start_race_calls(spark: SparkSession, source: str, table: str, checkpoint: s
         calls(cons_results_stream(spark, source, max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda rows, batch_id: changelog.write_batch(rows, table, batch_id))
+        .foreachBatch(lambda rows, batch_id: changelog.write_batch(rows, table, batch_id, KEYS))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

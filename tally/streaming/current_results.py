@@ -62,7 +62,7 @@ def start_current_results(
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: changelog.write_batch(df, table, batch_id))
+        .foreachBatch(lambda df, batch_id: changelog.write_batch(df, table, batch_id, KEYS))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

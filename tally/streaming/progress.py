@@ -69,7 +69,7 @@ def start_progress(spark: SparkSession, source: str, table: str, checkpoint: str
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: changelog.write_batch(df, table, batch_id))
+        .foreachBatch(lambda df, batch_id: changelog.write_batch(df, table, batch_id, LOG_KEYS))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -77,6 +77,27 @@ def test_csv_keeps_white_space_and_begins_with_a_mark(spark, root, tmp_path):
             assert file.read(3).lstrip(b'"')[:3] == b"\xef\xbb\xbf"
 
 
+@pytest.mark.parametrize("data", ["odd", "sf0.001"])
+def test_exported_files_hold_the_written_values(spark, root, data):
+    folder = os.path.join(root, data)
+    star = conformed_star(Star.from_folder(spark, folder))
+    for row in pipeline.export_gold_csv(spark, folder).collect():
+        assert (row.rows, row.unchanged) == (star[row.table_name].count(), True), row.table_name
+    lines = [r.value for r in pipeline.candidate_csv_lines(spark, folder).collect()]
+    header = ",".join(star["dim_mp_candidate"].columns)
+    assert any(line.lstrip("\ufeff") == header for line in lines)
+    names = {r[0] for r in star["dim_mp_candidate"].select("mp_candidate_id").where("mp_candidate_id is not null").collect()}
+    assert all(any(str(name) in line for line in lines) for name in sorted(names)[:50])
+
+
+def test_changed_values_show_in_the_content(spark):
+    table = spark.createDataFrame([(1, None, "a"), (2, "b", ""), (2, "b", "")], "k int, x string, y string")
+    content = lambda frame: pipeline._content(frame, "c").first().c
+    assert content(table) == content(table.repartition(3).withColumn("y", F.nullif("y", F.lit(""))))
+    assert content(table) != content(table.selectExpr("k", "y AS x", "x AS y"))
+    assert content(table) != content(table.distinct())
+
+
 def test_another_session_reads_the_dashboard(spark, root, tmp_path):
     database = f"dashboard_{uuid.uuid4().hex}"
     star = Star.from_folder(spark, os.path.join(root, "sf0.001"))

@@ -25,6 +25,7 @@ from tests.compare import assert_same_rows, duckdb_over
 
 CASES = {
     "fact_vote_party": (star.fact_vote_party, star_sql.FACT_VOTE_PARTY_SQL),
+    "list_votes_through_csv": (pipeline.list_votes_through_csv, star_sql.FACT_VOTE_PARTY_SQL),
     "fact_vote_constituency": (star.fact_vote_constituency, star_sql.FACT_VOTE_CONSTITUENCY_SQL),
     "dim_province": (star.dim_province, star_sql.DIM_PROVINCE_SQL),
     "dim_constituency": (star.dim_constituency, star_sql.DIM_CONSTITUENCY_SQL),

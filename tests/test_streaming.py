@@ -9,7 +9,7 @@ import pytest
 
 from tally.sources.tables import Feeds
 from tally.plans import timeline_sql
-from tally.streaming import current_results, incremental, progress, seats, streaming_sql
+from tally.streaming import changelog, current_results, incremental, progress, seats, streaming_sql
 from tests.compare import assert_same_rows, duckdb_over
 
 
@@ -65,6 +65,19 @@ def test_progress_stream(spark, staged_source):
     assert_same_rows(got, duckdb_over(folder), streaming_sql.COUNT_PROGRESS_BY_HOUR_SQL)
 
 
+def test_compacted_logs_hold_the_same_rows(spark, staged_source, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+    folder, files, work = staged_source
+    table = _run_in_two_phases(progress.start_progress, spark, files, work)
+    assert os.listdir(os.path.join(table, "_compacted")) == ["below=2"]
+    # What came before the snapshot is no longer read.
+    changelog.write_batch(spark.read.parquet(os.path.join(table, "batch_id=0")).limit(0), table, 0)
+    got = progress.read_progress(spark, table)
+    assert_same_rows(got, duckdb_over(folder), streaming_sql.COUNT_PROGRESS_BY_HOUR_SQL)
+    changelog.compact(spark, table, progress.LOG_KEYS, 4)
+    assert_same_rows(progress.read_progress(spark, table), duckdb_over(folder), streaming_sql.COUNT_PROGRESS_BY_HOUR_SQL)
+
+
 def test_seat_projection_stream(spark, staged_source):
     """Late files correct hours that were already projected."""
     folder, files, work = staged_source
