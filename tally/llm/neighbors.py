@@ -29,7 +29,12 @@ THRESHOLD = 0.5
 #: arrays in 9 of 10 cases, and nearer ones more surely.
 REACH = 0.79
 #: The share of a shard in the first windows, and how much windows grow at most.
-FIRST_SHARE, GROWTH = 0.004, 2.0
+FIRST_SHARE, GROWTH = 0.03, 2.5
+#: Every so many vectors one tells how far windows may have to grow.
+SAMPLE_STEP = 50
+#: If this share of a shard enters the windows at once, comparing the ranks of all vectors is
+#: faster than counting those that enter.
+MANY_ENTER = 0.1
 
 #: Vectors of a shard on average.
 SHARD_VECTORS = 30_000
@@ -41,11 +46,15 @@ class CollisionIndex:
 
     def __init__(self, vectors: np.ndarray, length: float, projections: int = PROJECTIONS):
         self.vectors, self.length = vectors, length
+        self.sample = np.ascontiguousarray(vectors[::SAMPLE_STEP])
         rest = np.sqrt(np.maximum(0.0, length**2 - np.einsum("ij,ij->i", vectors, vectors)))
         self.directions = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1] + 1, projections))
         places = (vectors @ self.directions[:-1] + np.outer(rest, self.directions[-1])).T
         order = np.argsort(places, axis=1, kind="stable")
         places = np.take_along_axis(places, order, axis=1)
+        #: Where each vector stands in each sorted array.
+        self.ranks = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self.ranks, order, np.arange(len(vectors), dtype=self.ranks.dtype)[None], axis=1)
         # The arrays stand one behind the other, each moved past the one before, so that one
         # search finds the windows of all.
         ends = 2 * np.abs(places).max() + 1
@@ -69,19 +78,28 @@ class CollisionIndex:
         best, scores = np.empty(0, np.int64), np.empty(0)
         low = high = np.searchsorted(self.places, np.clip(centre, -self.ends, self.ends) + self.moves)
         reach, count = self.first_reach, 0
+
+        def needed(product: float) -> float:
+            return REACH * np.sqrt(max(0.0, 2 * self.length**2 - 2 * scale * product))
+
+        # The best of the sample may be the query itself.
+        aim = likely = needed(np.sort(self.sample @ point)[-2:][0])
         while True:
             # Windows end where their array does.
             edges = np.clip([centre - reach, centre + reach], -self.ends, self.ends) + self.moves
             wider_low, wider_high = np.searchsorted(self.places, edges)
-            entered = [self.order[a:b] for a, b in zip(wider_low, low)] + [self.order[a:b] for a, b in zip(high, wider_high)]
+            if (wider_high - wider_low - high + low).sum() < MANY_ENTER * total * arrays:
+                entered = [self.order[a:b] for a, b in zip(wider_low, low)] + [self.order[a:b] for a, b in zip(high, wider_high)]
+                met += np.bincount(np.concatenate(entered), minlength=total)
+            else:
+                met = self._met(wider_low - np.arange(arrays) * total, wider_high - wider_low)
             low, high = wider_low, wider_high
-            met += np.bincount(np.concatenate(entered), minlength=total)
             new = np.flatnonzero((met >= enough) & ~verified)
             if len(new):
                 verified[new] = True
                 count += len(new)
                 if len(new) > wanted:
-                    products = self.vectors[new] @ point
+                    products = self.vectors[new] @ point if len(new) < total / 8 else (self.vectors @ point)[new]
                     new = new[products >= np.partition(products, -wanted)[-wanted] - rounding]
                 # Row by row, so that equal vectors of different shards have exactly equal scores.
                 best = np.concatenate([best, new])
@@ -91,12 +109,23 @@ class CollisionIndex:
                     best, scores = best[near], scores[near]
             if count == total:
                 return best, scores, count
-            reach, last = reach * GROWTH, reach
             if count >= wanted:
-                distance = np.sqrt(max(0.0, 2 * self.length**2 - 2 * scale * scores.min()))
-                if last >= REACH * distance:
+                aim = needed(scores.min())
+                if reach >= aim:
                     return best, scores, count
-                reach = min(reach, REACH * distance)
+            reach = min(wider for wider in (reach * GROWTH, aim, likely) if wider > reach)
+
+    def _met(self, lows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """In how many arrays each vector stands in the window of `sizes` places from `lows`."""
+        kind = self.ranks.dtype.type
+        met = np.zeros(len(self.vectors), np.min_scalar_type(len(lows)))
+        inside = np.empty(len(met), bool)
+        moved = np.empty(len(met), kind)
+        for ranks, low, size in zip(self.ranks, lows, sizes):
+            # Numbers below `low` wrap around, so one comparison tests both ends.
+            np.less(np.subtract(ranks, kind(low), out=moved), kind(size), out=inside)
+            met += inside.view(np.uint8)
+        return met.astype(np.int64)
 
 
 class DistinctVectors:
