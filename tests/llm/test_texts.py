@@ -1,5 +1,6 @@
 """Operators on single texts against brute force, other libraries and exact round trips."""
 
+import hashlib
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tally.llm import chat, language, licenses, pii, prefix_bpe, simhash, wavelet
@@ -87,6 +89,20 @@ def test_token_shards_round_trip(spark, odd_docs, tmp_path):
     assert wavelet.read_shards(empty).count() == 0
 
 
+def test_token_shards_hold_the_ids_of_the_library(spark, root, tmp_path):
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    docs = spark.read.parquet(os.path.join(root, "sf0.001", "documents.parquet")).select("doc_id", "text")
+    docs = docs.unionByName(spark.createDataFrame([(10**9, "a long text, 1 of 3\n" * 20_000)], docs.schema))
+    found = wavelet.read_shards(wavelet.write_shards(docs, str(tmp_path), path, end_id=2)).collect()
+    library, at = Tokenizer.from_file(path), 0
+    rows = sorted(docs.collect())
+    assert len(found) == len(rows)
+    for own, (doc_id, text) in zip(sorted(found, key=lambda r: r.start), rows):
+        ids = library.encode(text or "", add_special_tokens=False).ids + [2]
+        assert (own.doc_id, own.start, np.frombuffer(own.ids, "<u4").tolist()) == (doc_id, at, ids)
+        at += len(ids)
+
+
 PLAIN = (
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -182,6 +198,21 @@ def test_conversations_of_odd_rows(spark):
     assert {k: (r.n_turns, r.loss_chars) for k, r in read.items()} == {1: (3, 2), None: (1, 0)}
 
 
+def test_conversations_say_what_their_turns_said(spark, root):
+    turns = spark.read.parquet(os.path.join(root, "sf0.001", "conversations.parquet")).select("conv_id", "turn", "role", "text")
+    said = {}
+    for conv, _, role, text in sorted(turns.collect(), key=lambda r: (r.conv_id, r.turn)):
+        said.setdefault(conv, []).append((role, text or ""))
+    digest = lambda parts: hashlib.sha256("".join(parts).encode()).hexdigest()
+    read = chat.conversation_digests(chat.format_conversations(turns)).collect()
+    assert len(read) == len(said)
+    for row in read:
+        own = said[row.conv_id]
+        targets = [text for role, text in own if role == "assistant"]
+        assert (row.n_turns, row.turns_sha256) == (len(own), digest(f"{role}\n{text}\n" for role, text in own))
+        assert (row.loss_chars, row.loss_sha256) == (sum(map(len, targets)), digest(targets))
+
+
 def test_languages_of_held_out_documents(spark, root):
     folder = os.path.join(root, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
