@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.plans.comparison import election_order
+from tally.session import stored
 from tally.sources.tables import Feeds
 
 #: Spaces, tabs and line breaks.
@@ -59,37 +60,51 @@ def similar_names(names: DataFrame) -> DataFrame:
     """`(name, other)` for all pairs of different names that one inserted, removed or replaced
     character makes equal, in both directions. `names` holds each name once.
 
-    Two such names become equal when each loses one character or none, so they meet in a join
-    on the names without one character each; no name is compared with all others.
+    Two such names become equal when each loses one character or none, so they meet in a group
+    of equal names without one character each; no name is compared with all others. There is a
+    row per character, so these rows carry numbers in place of names and are shuffled once. A
+    group holds only names that add one character to the same text, or none.
     """
+    numbered = stored(names.select("name", F.monotonically_increasing_id().alias("id")))
     without_one = F.transform(
         F.sequence(F.lit(1), F.length("name")),
         lambda k: F.concat(F.substring("name", F.lit(1), k - 1), F.substring("name", k + 1, F.length("name"))),
     )
     keys = F.array_distinct(F.transform(F.array_append(without_one, F.col("name")), lambda part: F.xxhash64(part)))
-    keyed = names.select("name", F.explode(keys).alias("key"))
-    pairs = keyed.join(keyed.select(F.col("name").alias("other"), "key"), "key").filter(
-        (F.col("name") != F.col("other")) & (F.levenshtein("name", "other", 1) == 1)
+    keyed = numbered.select("id", F.explode(keys).alias("key"))
+    group = F.collect_list("id").over(Window.partitionBy("key"))
+    met = keyed.select("id", group.alias("ids")).filter(F.size("ids") > 1).select("id", F.explode("ids").alias("other_id"))
+    pairs = (
+        met.filter("id < other_id").distinct()
+        .join(numbered.hint("merge"), "id")
+        .join(numbered.select(F.col("id").alias("other_id"), F.col("name").alias("other")).hint("merge"), "other_id")
+        .filter(F.levenshtein("name", "other", 1) == 1)
     )
-    return pairs.select("name", "other").distinct()
+    both = F.array(F.struct("name", "other"), F.struct(F.col("other").alias("name"), F.col("name").alias("other")))
+    return pairs.select(F.inline(both))
 
 
 def candidate_careers_of(candidate_info: DataFrame, party_lists: DataFrame, cons_results: DataFrame) -> DataFrame:
     """Every candidacy with an equal or nearly equal name in another election.
 
-    Work is done per different name and election; candidacies join at the end.
+    Work is done per different name and election; candidacies join at the end. Both sides of
+    these joins grow with the candidacies, and names take far more memory than their files
+    suggest, so none is broadcast.
     """
-    named = named_candidacies(candidate_info, party_lists)
+    named = stored(named_candidacies(candidate_info, party_lists))
     stood = named.select("name", "election_id").distinct()
     # How many elections a name stood in, and the only one if it is one.
     elections = stood.groupBy("name").agg(F.count("*").alias("n"), F.min("election_id").alias("only"))
-    similar = similar_names(elections.select("name"))
+    similar = stored(similar_names(elections.select("name")))
     spellings = (
-        similar.join(elections.select(F.col("name").alias("other"), F.when(F.col("n") == 1, F.col("only")).alias("only")), "other")
+        similar.join(
+            elections.select(F.col("name").alias("other"), F.when(F.col("n") == 1, F.col("only")).alias("only")).hint("merge"), "other"
+        )
         .groupBy("name")
         .agg(F.sort_array(F.collect_list(F.struct("other", "only"))).alias("others"))
     )
-    matched = stood.unionByName(similar.join(stood.withColumnRenamed("name", "other"), "other").select("name", "election_id")).distinct()
+    of_others = similar.join(stood.withColumnRenamed("name", "other").hint("merge"), "other").select("name", "election_id")
+    matched = stood.unionByName(of_others).distinct()
     # Per name, all elections of its matches in their order; those without results come first
     # and are nobody's previous election.
     placed = matched.join(election_order(cons_results), "election_id", "left")
@@ -104,7 +119,7 @@ def candidate_careers_of(candidate_info: DataFrame, party_lists: DataFrame, cons
     )
     own = F.filter("others", lambda o: o["only"].isNull() | (o["only"] != F.col("election_id")))
     return (
-        named.join(stood.join(careers, ["name", "election_id"]).join(spellings, "name", "left"), ["name", "election_id"])
+        named.hint("merge").join(careers.join(spellings.hint("merge"), "name", "left"), ["name", "election_id"])
         .withColumn("spellings", F.coalesce(F.transform(own, lambda o: o["other"]), F.array().cast("array<string>")))
         .select(*CANDIDACY, "other_elections", "spellings", "previous_election_id")
     )

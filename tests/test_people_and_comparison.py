@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.plans import comparison, comparison_sql, people, people_sql
+from tally.session import stored
 from tally.sources.tables import Feeds
 from tests.compare import assert_same_rows, duckdb_over
+from tests.test_plans import plan_of
 
 CASES = {
     "list_share_swing": (comparison.list_share_swing, comparison_sql.LIST_SHARE_SWING_SQL),
     "votes_on_new_boundaries": (comparison.votes_on_new_boundaries, comparison_sql.VOTES_ON_NEW_BOUNDARIES_SQL),
     "double_candidacies": (people.double_candidacies, people_sql.DOUBLE_CANDIDACIES_SQL),
+    "candidate_careers": (people.candidate_careers, people_sql.CANDIDATE_CAREERS_SQL),
 }
 
 
@@ -84,3 +87,11 @@ def test_planted_spellings_are_found(spark, root):
     rows = [(e, f"X_{k}", 1, "1", n, None) for k, n in enumerate(names) for e in [elections[k % len(elections)], 999][: 1 + k % 2]]
     got = check_careers(spark, spark.createDataFrame(rows, f.candidate_info.schema), f.party_lists.limit(0), f.cons_results)
     assert {"Anna Aran", "Ana Arun", "Anna Arunn"} <= {s for r in got if r["name"] == "Anna Arun" for s in r.spellings}
+
+
+def test_names_are_never_broadcast_to_find_similar_ones(spark):
+    names = stored(spark.range(100).select(F.concat(F.lit("name "), "id").alias("name")))
+    similar = people.similar_names(names)
+    # 15 to 95 without 55, 50 to 59 without 55, and 5.
+    assert similar.filter("name = 'name 55'").count() == 8 + 9 + 1
+    assert "Broadcast" not in plan_of(similar)
