@@ -20,51 +20,56 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions import floor_hour, lenient_int
-from tally.operators.sequence import running_sum
-from tally.operators.current import current_cons_reports
+from tally.functions import lenient_int
 from tally.plans import silver
 from tally.session import stored
 from tally.sources.tables import Feeds
 
 FEATURES = ["share", "mean_share", "progress", "share_x_remaining", "mean_x_remaining"]
-REPORT_KEYS = ["election_id", "cons_id", "reported_at"]
+PLACE = ["election_id", "cons_id"]
+REPORT_KEYS = [*PLACE, "reported_at"]
+
+
+def share_of_votes() -> Column:
+    """A party's percentage of the list votes in a report."""
+    return F.col("votes") * 100.0 / F.col("all_votes")
 
 
 def report_shares(reports: DataFrame) -> DataFrame:
-    """Per report and party: list share so far (percent) and count progress (0-1)."""
+    """Per report and party: its list votes, all list votes and the mean of the party's shares
+    so far. Other columns of the reports are kept.
+
+    All steps group by constituency, so that reports which are already dealt out by
+    constituency are not shuffled again once there is a row per party.
+    """
+    kept = [c for c in reports.columns if c != "result_party"]
     rows = (
-        reports.select(*REPORT_KEYS, "percent_count", F.inline("result_party"))
-        .select(*REPORT_KEYS, "percent_count", lenient_int("party_id").alias("party_id"), "party_list_vote")
+        reports.select(*kept, F.inline("result_party"))
+        .select(*kept, lenient_int("party_id").alias("party_id"), "party_list_vote")
         .filter(F.col("party_id").isNotNull() & F.col("party_list_vote").isNotNull())
-        .groupBy(*REPORT_KEYS, "percent_count", "party_id")
-        .agg(F.sum("party_list_vote").alias("v"))
+        .groupBy(*kept, "party_id")
+        .agg(F.sum("party_list_vote").alias("votes"))
     )
-    total = F.sum("v").over(Window.partitionBy(*REPORT_KEYS))
-    progress = F.least(F.greatest(F.col("percent_count") / 100.0, F.lit(0.0)), F.lit(1.0))
-    shares = (
-        rows.withColumn("_t", total)
-        .filter(F.col("_t") > 0)
-        .select(
-            *REPORT_KEYS, "party_id", "percent_count",
-            (F.col("v") * 100.0 / F.col("_t")).alias("share"),
-            progress.alias("progress"),
-            F.lit(1).cast("bigint").alias("_one"),
-        )
+    so_far = Window.partitionBy(*PLACE, "party_id").orderBy("reported_at").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn("all_votes", F.sum("votes").over(Window.partitionBy(*REPORT_KEYS)))
+        .filter(F.col("all_votes") > 0)
+        .withColumn("mean_share", F.avg(share_of_votes()).over(so_far))
     )
-    # Running mean over the party's reports so far, computed per hour bucket and carried.
-    keys = ["election_id", "cons_id", "party_id"]
-    hour = floor_hour("reported_at")
-    shares = running_sum(shares, keys, hour, "reported_at", "share", "_sum")
-    shares = running_sum(shares, keys, hour, "reported_at", "_one", "_n")
+
+
+def with_features(shares: DataFrame) -> DataFrame:
+    """The model's features in place of the votes they follow from."""
+    remaining = 1.0 - F.col("progress")
     return (
-        shares.withColumn("mean_share", F.col("_sum") / F.col("_n"))
-        .drop("_sum", "_n", "_one")
-        .withColumn("share_x_remaining", F.col("share") * (1.0 - F.col("progress")))
-        .withColumn("mean_x_remaining", F.col("mean_share") * (1.0 - F.col("progress")))
+        shares.withColumn("share", share_of_votes())
+        .withColumn("progress", F.least(F.greatest(F.col("percent_count") / 100.0, F.lit(0.0)), F.lit(1.0)))
+        .withColumn("share_x_remaining", F.col("share") * remaining)
+        .withColumn("mean_x_remaining", F.col("mean_share") * remaining)
+        .drop("votes", "all_votes")
     )
 
 
@@ -75,25 +80,38 @@ class TrainingData:
 
 
 def training_data(cons_results: DataFrame, exclude_cons_ids=silver.LIST_PLACEHOLDER_CONS_IDS) -> TrainingData:
-    reports = cons_results.filter(~F.col("cons_id").isin(*exclude_cons_ids)).select(
-        *REPORT_KEYS, "percent_count", "result_party"
-    ).dropDuplicates(REPORT_KEYS)
-    # Labels, training rows and current reports all come from the shares.
-    shares = stored(report_shares(reports))
-    current_keys = current_cons_reports(reports.select(*REPORT_KEYS, "percent_count")).select(
-        "election_id", "cons_id", F.col("reported_at").alias("_final_at"), F.col("percent_count").alias("_final_pc")
+    """Reports are dealt out by constituency once; their shares, labels and current reports
+    are all found there. Only rows that train the model or get a projection are stored.
+
+    A report becomes a row per party. The number of partitions is given, as Spark would
+    otherwise merge them by the size of the reports.
+    """
+    partitions = int(cons_results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    everywhere = Window.partitionBy(*PLACE)
+    reports = (
+        cons_results.filter(~F.col("cons_id").isin(*exclude_cons_ids) & F.col("election_id").isNotNull())
+        .select(*REPORT_KEYS, "percent_count", "result_party")
+        .repartition(partitions, *PLACE)
+        .dropDuplicates(REPORT_KEYS)
+        .withColumn("_final_at", F.max("reported_at").over(everywhere))
+        .withColumn("_final_pc", F.max_by("percent_count", "reported_at").over(everywhere))
+    )
+    is_current = F.col("reported_at") == F.col("_final_at")
+    final_share = F.max(F.when(is_current, share_of_votes())).over(Window.partitionBy(*PLACE, "party_id"))
+    # Complete, with list votes in the completed report.
+    completed = (F.col("_final_pc") == 100) & F.max(is_current).over(everywhere)
+    shares = stored(
+        report_shares(reports)
+        .withColumn("label", F.coalesce(final_share, F.lit(0.0)))
+        .withColumn("_completed", completed)
+        .withColumn("_current", is_current)
+        .filter("_current OR _completed")
+        .drop("_final_at", "_final_pc", "_completed")
     )
-    tagged = shares.join(current_keys, ["election_id", "cons_id"])
-    current = tagged.filter(F.col("reported_at") == F.col("_final_at")).drop("_final_at")
-    final = current.filter(F.col("_final_pc") == 100).select(
-        "election_id", "cons_id", "party_id", F.col("share").alias("label")
+    return TrainingData(
+        partial=with_features(shares.filter("NOT _current").drop("_current")),
+        current=with_features(shares.filter("_current").drop("_current", "label")),
     )
-    completed = final.select("election_id", "cons_id").distinct()
-    partial_rows = tagged.filter(F.col("reported_at") < F.col("_final_at")).join(completed, ["election_id", "cons_id"])
-    partial = partial_rows.join(final, ["election_id", "cons_id", "party_id"], "left").withColumn(
-        "label", F.coalesce("label", F.lit(0.0))
-    ).drop("_final_at", "_final_pc")
-    return TrainingData(partial=partial, current=current.drop("_final_pc"))
 
 
 def _assemble(df: DataFrame) -> DataFrame:

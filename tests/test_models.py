@@ -1,5 +1,6 @@
 """The learned share projection (held-out accuracy and laws) and anomaly scores."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tally.plans import anomalies, projection
 from tally.sources.tables import Feeds
+from tests.test_plans import plan_of
 
 
 def test_projection_beats_counted_share_on_held_out_constituencies(spark, root):
@@ -55,3 +57,19 @@ def test_anomaly_job_covers_current_reports(spark, root):
     assert set(r.metric for r in out.select("metric").distinct().collect()) <= set(anomalies.METRICS)
     per_cons = out.groupBy("election_id", "cons_id", "metric").count().filter("count > 1").count()
     assert per_cons == 0
+
+
+def test_shares_of_reports_dealt_out_by_constituency_are_not_shuffled_again(spark):
+    # Invented reports: a party's entries add up, and its mean share runs over the reports.
+    reports = spark.createDataFrame(
+        [
+            (1, "C_1", dt.datetime(2024, 1, 1, 18), 50.0, [("1", 30), ("2", 50), ("1", 20), ("x", 9)]),
+            (1, "C_1", dt.datetime(2024, 1, 1, 20), 100.0, [("1", 150), ("2", 50)]),
+        ],
+        "election_id long, cons_id string, reported_at timestamp_ntz, percent_count double, "
+        "result_party array<struct<party_id string, party_list_vote int>>",
+    )
+    shares = projection.report_shares(reports.repartition(8, "election_id", "cons_id"))
+    assert plan_of(shares).count("hashpartitioning") == 1
+    got = {(r.reported_at.hour, r.party_id): r.mean_share for r in shares.collect()}
+    assert got == {(18, 1): 50.0, (18, 2): 50.0, (20, 1): 62.5, (20, 2): 37.5}
