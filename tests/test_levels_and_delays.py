@@ -11,6 +11,7 @@ from tally.plans import levels, levels_sql
 from tally.sources.tables import Feeds
 from tally.streaming import delays, pauses, streaming_sql
 from tests.compare import assert_same_rows, duckdb_over
+from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -41,3 +42,8 @@ def test_delays_stay_within_their_error(spark, root, name):
             first, last = bisect_left(waits, value) + 1, bisect_right(waits, value)
             assert first <= last, "not a delay of the group"
             assert first <= rank + off and last >= rank - off
+
+
+def test_levels_are_added_up_from_finished_constituency_sums(spark, root):
+    plan = plan_of(levels.results_by_level(spark, os.path.join(root, "sf0.001")))
+    assert "Window" not in plan
