@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tally.llm.packing import Schedule, document_sequences, pack_documents
+from tally.llm.pieces import TextEncoder, open_tokenizer
 from tally.sources.tables import read_table
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -79,3 +80,20 @@ def test_all_documents_keep_the_mix(spark, root):
         for source, tokens in shares.items():
             assert abs(full[sequence][source] - 1024 * tokens / shares.total()) < 2 or sequence == max(full)
     assert document_sequences(spark, folder).count() == len(packed)
+
+
+def test_marks_are_merged_once():
+    tokenizer = open_tokenizer(TOKENIZER)
+    encoder, merged = TextEncoder(tokenizer), []
+    encoder._merge = lambda piece: merged.append(piece) or tokenizer.model.tokenize(piece)
+    text = "One, two, three, four, é, 5,\n six,"
+    assert encoder([text, None, text]) == [np.array(ids, "<u4").tobytes() for ids in (tokenizer.encode(text).ids, [], tokenizer.encode(text).ids)]
+    assert merged.count(",") == 1
+
+
+def test_chunks_beyond_the_capacity_are_forgotten():
+    tokenizer = open_tokenizer(TOKENIZER)
+    encoder = TextEncoder(tokenizer, capacity=3)
+    for text in ("a few words", "then more new words, and then more", "a few words again  and\t more "):
+        assert encoder([text]) == [np.array(tokenizer.encode(text).ids, "<u4").tobytes()]
+        assert len(encoder._known) <= 3
