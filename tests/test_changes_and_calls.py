@@ -14,6 +14,7 @@ from tally.plans.star import fact_vote_party_from
 from tally.sources.tables import Feeds
 from tally.streaming import calls, changes, streaming_sql
 from tests.compare import assert_same_rows, duckdb_over
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -100,3 +101,21 @@ def test_planted_flows_are_found():
     lists, planted = rng.dirichlet(np.ones(5), 400), rng.dirichlet(np.ones(4) / 2, 5)
     shares = flows.best_shares(lists.T @ lists, lists.T @ (lists @ planted))
     assert np.abs(shares - planted).max() < 0.03
+
+
+def test_shares_are_added_up_within_a_report(spark):
+    fields = "mp_app_id:string,party_id:string,mp_app_rank:int,mp_app_vote:int"
+    reports = spark.createDataFrame(
+        [
+            (1, "A", "A_1", 1, [("a", "7", 1, 99)], [("7", 1)]),
+            (1, "A", "A_1", 2, [("a", "7", 1, 30), ("b", "7", 2, 10), ("c", "8", 3, 60), None], [("7", 50), ("9", None), ("x", 5), ("7", 50)]),
+            (1, "A", "A_2", 1, [("a", "7", 1, 30)], None),
+        ],
+        "election_id long, prov_id string, cons_id string, reported_at int, "
+        f"candidates array<struct<{fields}>>, result_party array<struct<party_id:string,party_list_vote:int>>",
+    )
+    shares = flows.ballot_shares(reports)
+    assert sorted(tuple(row)[2:] for row in shares.collect()) == [
+        (7, True, 1.0, True, 0.4), (8, False, 0.0, True, 0.6), (9, True, 0.0, False, 0.0)
+    ]
+    assert "HashAggregate" not in plan_of(shares)
