candidate_careers: move only names that have a match

Symptom: candidate_careers shuffled 678 MB and read 755 MB from shuffles for 0.08 GB of tables.
Evidence: 22 exchanges; every name went through six of them, though most names have no match in another election, and the name table was shuffled twice to compare the pairs.
Fix: each name carries its elections into the comparison, pairs that stood in one and the same election are dropped at once, only names with a match go on, and both joins of the pairs use one shuffle of the names.
Effect: at 1 GB of input CPU 1184 -> 922 s, shuffle 7.34 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.66 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 470 -> 303 MB; at 6 GB of input CPU 5041 -> 4366 s, shuffle 46.97 -> 30.35 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 10.41 GB, longest task 87 -> 79 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 1041 -> 951 s, shuffle 7.32 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.66 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 470 -> 303 MB.

@@ -58,14 +58,15 @@ def double_candidacies_of(candidate_info: DataFrame, party_lists: DataFrame) ->
 
 def similar_names(names: DataFrame) -> DataFrame:
     """`(name, other)` for all pairs of different names that one inserted, removed or replaced
-    character makes equal, in both directions. `names` holds each name once.
+    character makes equal, in both directions. `names` holds each name once; its further
+    columns come along, those of the other name with `other_` before them.
 
     Two such names become equal when each loses one character or none, so they meet in a group
     of equal names without one character each; no name is compared with all others. There is a
     row per character, so these rows carry numbers in place of names and are shuffled once. A
     group holds only names that add one character to the same text, or none.
     """
-    numbered = stored(names.select("name", F.monotonically_increasing_id().alias("id")))
+    numbered = stored(names.withColumn("id", F.monotonically_increasing_id()))
     without_one = F.transform(
         F.sequence(F.lit(1), F.length("name")),
         lambda k: F.concat(F.substring("name", F.lit(1), k - 1), F.substring("name", k + 1, F.length("name"))),
@@ -74,37 +75,41 @@ def similar_names(names: DataFrame) -> DataFrame:
     keyed = numbered.select("id", F.explode(keys).alias("key"))
     group = F.collect_list("id").over(Window.partitionBy("key"))
     met = keyed.select("id", group.alias("ids")).filter(F.size("ids") > 1).select("id", F.explode("ids").alias("other_id"))
+    others = {c: "other" if c == "name" else f"other_{c}" for c in names.columns}
+    # Both joins take the same columns of `numbered` by the same key, so it is shuffled once.
     pairs = (
         met.filter("id < other_id").distinct()
         .join(numbered.hint("merge"), "id")
-        .join(numbered.select(F.col("id").alias("other_id"), F.col("name").alias("other")).hint("merge"), "other_id")
+        .select(F.col("other_id").alias("id"), *[F.col(c).alias(other) for c, other in others.items()])
+        .join(numbered.hint("merge"), "id")
         .filter(F.levenshtein("name", "other", 1) == 1)
     )
-    both = F.array(F.struct("name", "other"), F.struct(F.col("other").alias("name"), F.col("name").alias("other")))
+    opposite = others | {other: c for c, other in others.items()}
+    both = F.array(F.struct(*opposite), F.struct(*[F.col(there).alias(here) for here, there in opposite.items()]))
     return pairs.select(F.inline(both))
 
 
 def candidate_careers_of(candidate_info: DataFrame, party_lists: DataFrame, cons_results: DataFrame) -> DataFrame:
     """Every candidacy with an equal or nearly equal name in another election.
 
-    Work is done per different name and election; candidacies join at the end. Both sides of
-    these joins grow with the candidacies, and names take far more memory than their files
-    suggest, so none is broadcast.
+    Work is done per different name and election, and only for names that have a match;
+    candidacies join at the end. Both sides of these joins grow with the candidacies, and names
+    take far more memory than their files suggest, so none is broadcast.
     """
     named = stored(named_candidacies(candidate_info, party_lists))
-    stood = named.select("name", "election_id").distinct()
-    # How many elections a name stood in, and the only one if it is one.
-    elections = stood.groupBy("name").agg(F.count("*").alias("n"), F.min("election_id").alias("only"))
-    similar = stored(similar_names(elections.select("name")))
-    spellings = (
-        similar.join(
-            elections.select(F.col("name").alias("other"), F.when(F.col("n") == 1, F.col("only")).alias("only")).hint("merge"), "other"
-        )
-        .groupBy("name")
-        .agg(F.sort_array(F.collect_list(F.struct("other", "only"))).alias("others"))
+    # As structs, so that a missing election counts as one.
+    names = stored(named.groupBy("name").agg(F.collect_set(F.struct("election_id")).alias("elections")))
+    several = F.size("elections") > 1
+    # Names that stood in one and the same election only are no match.
+    similar = stored(similar_names(names).filter(several | (F.col("elections") != F.col("other_elections"))))
+    only = F.when(F.size("other_elections") == 1, F.col("other_elections")[0]["election_id"])
+    spellings = similar.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("other", only.alias("only")))).alias("others"))
+    own_elections = names.filter(several).unionByName(similar.select("name", "elections"))
+    matched = (
+        own_elections.select("name", F.inline("elections"), F.lit(True).alias("own"))
+        .unionByName(similar.select("name", F.inline("other_elections"), F.lit(False).alias("own")))
+        .groupBy("name", "election_id").agg(F.max("own").alias("own"))
     )
-    of_others = similar.join(stood.withColumnRenamed("name", "other").hint("merge"), "other").select("name", "election_id")
-    matched = stood.unionByName(of_others).distinct()
     # Per name, all elections of its matches in their order; those without results come first
     # and are nobody's previous election.
     placed = matched.join(election_order(cons_results), "election_id", "left")
@@ -114,7 +119,7 @@ def candidate_careers_of(candidate_info: DataFrame, party_lists: DataFrame, cons
     careers = (
         placed.withColumn("other_elections", F.count("*").over(by_name) - 1)
         .withColumn("previous_election_id", F.when(F.col("first_report").isNotNull(), F.last(known, ignorenulls=True).over(earlier)))
-        .filter("other_elections > 0")
+        .filter("own")
         .select("name", "election_id", "other_elections", "previous_election_id")
     )
     own = F.filter("others", lambda o: o["only"].isNull() | (o["only"] != F.col("election_id")))

@@ -95,3 +95,22 @@ def test_names_are_never_broadcast_to_find_similar_ones(spark):
     # 15 to 95 without 55, 50 to 59 without 55, and 5.
     assert similar.filter("name = 'name 55'").count() == 8 + 9 + 1
     assert "Broadcast" not in plan_of(similar)
+
+
+def test_names_are_shuffled_once_to_compare_the_pairs(spark):
+    names = stored(spark.range(100).select(F.concat(F.lit("name "), "id").alias("name"), F.col("id").alias("age")))
+    similar = people.similar_names(names)
+    rows = similar.collect()
+    assert rows and all((r.name, r.other) == (f"name {r.age}", f"name {r.other_age}") for r in rows)
+    assert "ReusedExchange" in plan_of(similar)
+
+
+def test_a_missing_election_counts_as_another_one(spark, root):
+    f = Feeds(spark, os.path.join(root, "sf0.001"))
+    # Invented people; A6 stands only beside a similar name of the same election.
+    people_of = [(1, "A1", "Anna Arun"), (1, "A1", "Anna Arun"), (None, "A2", "Anna Arun"), (2, "A3", "Bo Chai"), (None, "A4", "Bo Chay"),
+                 (3, "A5", "Dao Dee"), (3, "A6", "Dao Deed"), (3, "A7", None), (4, "A8", " ")]
+    candidate_info = spark.createDataFrame([(e, k, 1, "1", n, None) for e, k, n in people_of], f.candidate_info.schema)
+    careers = people.candidate_careers_of(candidate_info, f.party_lists.limit(0), f.cons_results)
+    got = careers.select("mp_app_id", "other_elections", "spellings", "previous_election_id").sort("mp_app_id").collect()
+    assert [tuple(r) for r in got] == [("A1", 1, [], None), ("A3", 1, ["Bo Chay"], None)]
