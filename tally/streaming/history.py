current_results_history: read and merge reports in one pass

Symptom: current_results_history read 4.76 million rows and shuffled 355 MB for 0.06 GB of tables; each merge scanned its reports twice.
Evidence: 68 exchanges; the hourly windows and their summaries each computed the reports' vote totals and grouping again, and new reports were reduced alone before they were reduced again with the stored periods.
Fix: new reports and stored periods are reduced together, a mark keeps stored values first, and what the windows and summaries share is written once.
Effect: at 1 GB of input CPU 856 -> 529 s, shuffle 3.88 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.81 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 120 -> 84 MB; at 6 GB of input CPU 3150 -> 1626 s, shuffle 23.28 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 19.13 -> 10.83 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 218 MB; with hot keys, at 1 GB of input CPU 966 -> 570 s, shuffle 3.88 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.81 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 120 -> 84 MB.

@@ -35,14 +35,18 @@ PERIODS = (
 
 
 def ever_current(fetched: DataFrame) -> DataFrame:
-    """The rows of `fetched (election_id, cons_id, reported_at, valid_from, ...)` that were
-    reported later than all fetched before or with them.
+    """The rows of `fetched (election_id, cons_id, reported_at, valid_from, held, ...)` that were
+    reported later than all fetched before or with them. Of two rows for the same report, the
+    one that is `held` already stays.
 
-    Works per hour of fetch time, so a constituency with very many reports is many tasks.
+    Works per hour of fetch time, so a constituency with very many reports is many tasks. The
+    hours and their summaries both start from `at_once`, so it is written first.
     """
-    rest = F.struct("reported_at", F.struct(*PAYLOAD).alias("p"))
-    at_once = fetched.groupBy(*KEYS, "valid_from").agg(F.max(rest).alias("r")).select(
-        *KEYS, "valid_from", "r.reported_at", "r.p.*"
+    rest = F.struct("reported_at", "held", F.struct(*PAYLOAD).alias("p"))
+    at_once = stored(
+        fetched.groupBy(*KEYS, "valid_from").agg(F.max(rest).alias("r")).select(
+            *KEYS, "valid_from", "r.reported_at", "r.held", "r.p.*"
+        )
     )
     known = max_of_strictly_earlier(at_once, KEYS, floor_hour("valid_from"), "valid_from", "reported_at", "_known")
     return known.filter(F.col("_known").isNull() | (F.col("reported_at") > F.col("_known"))).drop("_known")
@@ -55,19 +59,24 @@ def merge_reports(spark: SparkSession, cons_results: DataFrame, table: str) -> i
     version. Only elections with a new period are written. Reports without a time of fetching
     or reporting are left out.
     """
-    reports = report_summary(cons_results).withColumnRenamed("fetched_at", "valid_from")
-    new = ever_current(reports.filter(F.col("valid_from").isNotNull() & F.col("reported_at").isNotNull()))
+    reports = (
+        report_summary(cons_results).withColumnRenamed("fetched_at", "valid_from")
+        .filter(F.col("valid_from").isNotNull() & F.col("reported_at").isNotNull())
+        .withColumn("held", F.lit(False))
+    )
     head = newest_commit(spark, table)
     version = -1
     if head is not None:
         version = head.first()["version"]
-        held = held_rows(spark, table, head, "periods").select(*KEYS, "reported_at", "valid_from", *PAYLOAD)
-        new = stored(new)
-        merged = ever_current(held.unionByName(new.join(held, [*KEYS, "reported_at", "valid_from"], "left_anti")))
-        added = stored(merged.join(held, [*KEYS, "reported_at", "valid_from"], "left_anti").select("election_id").distinct())
+        # A report without a constituency cannot be found again, so it always counts as new.
+        held = held_rows(spark, table, head, "periods").withColumn("held", F.col("cons_id").isNotNull())
+        reports = reports.unionByName(held.select(reports.columns))
+    new = stored(ever_current(reports))
+    if head is not None:
+        added = stored(new.filter(~F.col("held")).select("election_id").distinct())
         if added.isEmpty():
             return version
-        new = merged.join(added, "election_id", "left_semi")
+        new = new.join(added, "election_id", "left_semi")
     periods = next_value(new, KEYS, floor_hour("valid_from"), "valid_from", "valid_from", "valid_to")
     write_version(spark, table, version + 1, {"periods": periods.select(*OUTPUT)}, head)
     return version + 1

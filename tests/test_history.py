@@ -55,3 +55,37 @@ def test_past_results_can_be_read_again(spark, tmp_path):
     assert periods.count() == 3
     shown = [history.results_as_of(periods, start + timedelta(minutes=m)).collect() for m in (0, 1, 35, 41)]
     assert [[(r.reported_at - start).seconds // 60 for r in rows] for rows in shown] == [[], [0], [20], [40]]
+
+
+def test_a_merge_reads_its_reports_once(spark, tmp_path):
+    start = datetime(2026, 2, 8, 18)
+    rows = [(1, "A", f"A_{k}", start, start + timedelta(minutes=k), 1.0, 1, None, None) for k in range(20)]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(percent):
+        read.add(1)
+        return percent
+
+    reports = spark.createDataFrame(rows, CONS_RESULTS_SCHEMA).withColumn("percent_count", counted("percent_count"))
+    history.merge_reports(spark, reports, str(tmp_path / "history"))
+    assert read.value == len(rows)
+    history.merge_reports(spark, reports, str(tmp_path / "history"))
+    assert read.value == 2 * len(rows)
+
+
+def test_a_stored_report_keeps_its_values(spark, tmp_path):
+    start = datetime(2026, 2, 8, 18)
+    table = str(tmp_path / "history")
+
+    # Made-up reports; those without a constituency are never found among the stored ones.
+    def merge(*reports):
+        rows = [(1, "A", cons, start, start + timedelta(minutes=m), 1.0, stations, None, None) for cons, m, stations in reports]
+        return history.merge_reports(spark, spark.createDataFrame(rows, CONS_RESULTS_SCHEMA), table)
+
+    assert merge(("A_1", 5, 3)) == 0
+    assert merge(("A_1", 5, 9), ("A_1", 6, 9)) == 0
+    assert merge((None, 5, 3)) == 1
+    assert merge((None, 5, 9), ("A_1", 5, 9)) == 2
+    periods = history.read_history(spark, table).select("cons_id", "counted_vote_stations", "valid_to").collect()
+    assert sorted(map(tuple, periods), key=str) == [("A_1", 3, None), (None, 9, None)]
